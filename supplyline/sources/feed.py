@@ -112,10 +112,18 @@ def item_fields(items: DataFrame) -> DataFrame:
 SCAN_COLUMNS = ["ecosystem", "page_no", "pos"] + ENTRY_COLUMNS[1:]
 
 
+def feed_items(pages: DataFrame, on_invalid: str = "skip") -> DataFrame:
+    """Items of validated pages with typed fields, raw block time and raw JSON text.
+
+    Columns not selected downstream (such as ``item_json``) are pruned by Catalyst.
+    """
+    rows = item_fields(explode_items(pages, on_invalid))
+    return rows.select(*SCAN_COLUMNS, "blocked_at_text", F.to_json("item").alias("item_json"))
+
+
 def scan_feed(feed_pages: DataFrame, on_invalid: str = "skip") -> DataFrame:
     """Landed feed pages to one row per feed item (see the module docstring)."""
-    rows = item_fields(explode_items(validated_pages(feed_pages), on_invalid))
-    return rows.select(*SCAN_COLUMNS)
+    return feed_items(validated_pages(feed_pages), on_invalid).select(*SCAN_COLUMNS)
 
 
 def feed_entries(feed_pages: DataFrame) -> DataFrame:
@@ -124,7 +132,7 @@ def feed_entries(feed_pages: DataFrame) -> DataFrame:
 
 
 def items_json(feed_pages: DataFrame) -> DataFrame:
-    """Every item of every valid page as JSON text with all its fields, in feed order keys."""
+    """Every item of every valid page as JSON text with all its fields, unknown ones kept."""
     rows = explode_items(validated_pages(feed_pages))
     return rows.select("ecosystem", "page_no", "pos", F.to_json("item").alias("item_json"))
 
