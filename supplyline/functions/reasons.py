@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A MAL advisory id: exactly MAL-, four digits, '-', one or more digits (case-sensitive).
-MAL_ID_PATTERN = r"^MAL-[0-9]{4}-[0-9]+$"
+#: A MAL advisory id: exactly MAL-, four digits, '-', one or more digits (case-sensitive);
+#: ``\z`` so that a trailing line break does not match.
+MAL_ID_PATTERN = r"^MAL-[0-9]{4}-[0-9]+\z"
 #: The facet bucket that all MAL advisory ids share.
 MAL_ID_BUCKET = "MAL-ID*"
 

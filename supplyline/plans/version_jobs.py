@@ -81,3 +81,161 @@ def curated_blocked_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         "ecosystem", "package_name", "version", "provenance", "whole_package", "sources",
         "first_blocked_at", "reasons",
     )
+
+
+# --- Reference SQL (DuckDB) for tests -----------------------------------------------------
+
+from supplyline.plans.sql_parts import STABLE, pkg_key, utc_date  # noqa: E402
+
+_ALL_VERSIONS = f"""
+pub AS (SELECT ecosystem, {pkg_key()} AS package_name, version, min(published_at) AS published_at
+        FROM public_versions GROUP BY ALL),
+cur AS (SELECT DISTINCT ecosystem, {pkg_key()} AS package_name, version FROM curated_versions),
+blt AS (SELECT DISTINCT ecosystem, {pkg_key()} AS package_name, version FROM built_versions),
+cmp AS (
+  SELECT coalesce(p.ecosystem, c.ecosystem) AS ecosystem, coalesce(p.package_name, c.package_name) AS package_name,
+         coalesce(p.version, c.version) AS version, p.version IS NOT NULL AS in_public,
+         c.version IS NOT NULL AS in_curated, p.published_at
+  FROM pub p FULL OUTER JOIN cur c
+    ON p.ecosystem = c.ecosystem AND p.package_name = c.package_name AND p.version = c.version
+),
+allv AS (
+  SELECT cmp.*, CASE WHEN in_curated AND b.version IS NOT NULL THEN 'built'
+                     WHEN in_curated THEN 'mirrored' END AS provenance
+  FROM cmp LEFT JOIN blt b
+    ON cmp.ecosystem = b.ecosystem AND cmp.package_name = b.package_name AND cmp.version = b.version
+)"""
+
+_VIEW = _ALL_VERSIONS + f""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ecosystem, package_name
+                               ORDER BY published_at DESC NULLS LAST, version DESC) AS rk
+  FROM allv WHERE {STABLE}
+),
+view AS (
+  SELECT ecosystem, package_name, version, in_public, in_curated, provenance, published_at,
+         CAST(date_diff('day', {utc_date('published_at')}, DATE '2026-03-01') AS INTEGER) AS days_ago
+  FROM ranked WHERE rk <= 50
+)"""
+
+VERSION_COMPARISON_SQL = "WITH " + _VIEW + " SELECT * FROM view"
+
+_PER_PACKAGE = """
+  SELECT ecosystem, package_name, CAST(count(*) AS BIGINT) AS n_public,
+         CAST(count(*) FILTER (WHERE in_curated) AS BIGINT) AS n_covered,
+         CAST(count(*) FILTER (WHERE provenance = 'built') AS BIGINT) AS n_built
+  FROM allv WHERE in_public GROUP BY ecosystem, package_name"""
+
+COVERAGE_SUMMARY_SQL = "WITH " + _ALL_VERSIONS + f", s AS ({_PER_PACKAGE})" + """
+SELECT ecosystem, package_name, n_public, n_covered, n_built, n_covered - n_built AS n_mirrored,
+       100.0 * n_covered / n_public AS pct_covered, 100.0 * n_built / n_public AS pct_built,
+       100.0 * (n_covered - n_built) / n_public AS pct_mirrored
+FROM s
+"""
+
+ECOSYSTEM_COVERAGE_SQL = "WITH " + _ALL_VERSIONS + f", s AS ({_PER_PACKAGE})" + """
+SELECT ecosystem, CAST(count(*) AS BIGINT) AS n_packages,
+       CAST(count(*) FILTER (WHERE n_covered > 0) AS BIGINT) AS n_carried,
+       CAST(sum(n_public) AS BIGINT) AS n_public, CAST(sum(n_covered) AS BIGINT) AS n_covered,
+       CAST(sum(n_built) AS BIGINT) AS n_built, CAST(sum(n_covered - n_built) AS BIGINT) AS n_mirrored,
+       100.0 * sum(n_covered) / sum(n_public) AS pct_covered, 100.0 * sum(n_built) / sum(n_public) AS pct_built
+FROM s GROUP BY ecosystem
+"""
+
+COVERAGE_BY_PUBLISH_YEAR_SQL = "WITH " + _ALL_VERSIONS + f"""
+SELECT ecosystem, CAST(year({utc_date('published_at')}) AS INTEGER) AS year,
+       CAST(count(*) AS BIGINT) AS n_public, CAST(count(*) FILTER (WHERE in_curated) AS BIGINT) AS n_covered,
+       CAST(count(*) FILTER (WHERE provenance = 'built') AS BIGINT) AS n_built,
+       100.0 * count(*) FILTER (WHERE in_curated) / count(*) AS pct_covered
+FROM allv WHERE in_public GROUP BY 1, 2
+"""
+
+COVERAGE_GAPS_SQL = "WITH " + _VIEW + """
+SELECT v.ecosystem, v.package_name, v.version, v.published_at, v.days_ago,
+       EXISTS (SELECT 1 FROM cur c WHERE c.ecosystem = v.ecosystem AND c.package_name = v.package_name)
+         AS carried_package
+FROM view v WHERE in_public AND NOT in_curated
+"""
+
+CURATED_LAG_SQL = "WITH " + _ALL_VERSIONS + f""",
+considered AS (
+  SELECT * FROM allv WHERE in_public AND published_at IS NOT NULL AND {STABLE}
+    AND EXISTS (SELECT 1 FROM cur c WHERE c.ecosystem = allv.ecosystem AND c.package_name = allv.package_name)
+),
+np AS (
+  SELECT ecosystem, package_name, version AS newest_public, published_at AS np_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY ecosystem, package_name ORDER BY published_at DESC, version DESC) rk
+    FROM considered) WHERE rk = 1
+),
+nc AS (
+  SELECT ecosystem, package_name, version AS newest_carried, published_at AS nc_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY ecosystem, package_name ORDER BY published_at DESC, version DESC) rk
+    FROM considered WHERE in_curated) WHERE rk = 1
+)
+SELECT np.ecosystem, np.package_name, newest_public, newest_carried,
+       CAST((SELECT count(*) FROM considered c WHERE c.ecosystem = np.ecosystem AND c.package_name = np.package_name
+              AND (nc.nc_at IS NULL OR c.published_at > nc.nc_at)) AS BIGINT) AS n_missing_newer,
+       CAST(date_diff('day', {utc_date('nc.nc_at')}, {utc_date('np.np_at')}) AS INTEGER) AS lag_days
+FROM np LEFT JOIN nc ON np.ecosystem = nc.ecosystem AND np.package_name = nc.package_name
+"""
+
+PROVENANCE_CONSISTENCY_SQL = f"""
+WITH b AS (SELECT ecosystem, {pkg_key()} AS package_name, version, count(*) AS copies FROM built_versions GROUP BY ALL),
+c AS (SELECT DISTINCT ecosystem, {pkg_key()} AS package_name, version FROM curated_versions)
+SELECT b.ecosystem, b.package_name, b.version, CAST(b.copies AS BIGINT) AS copies,
+       c.version IS NOT NULL AS carried
+FROM b LEFT JOIN c ON b.ecosystem = c.ecosystem AND b.package_name = c.package_name AND b.version = c.version
+WHERE c.version IS NULL OR b.copies > 1
+"""
+
+MAVEN_COORDINATES_SQL = """
+SELECT package_name,
+       CASE WHEN strpos(package_name, ':') > 0 THEN split_part(package_name, ':', 1) END AS group_id,
+       CASE WHEN strpos(package_name, ':') > 0 THEN split_part(package_name, ':', 2) END AS artifact_id
+FROM (SELECT package_name FROM public_versions WHERE ecosystem = 'Maven'
+      UNION SELECT package_name FROM curated_versions WHERE ecosystem = 'Maven')
+"""
+
+#: Blocklist entries with their package key and whole-package flag, for the matching SQL.
+_ENTRIES = f"""ent AS (
+  SELECT ecosystem, {pkg_key()} AS pkg, version, source, blocked_at, reasons,
+         (version IS NULL OR version = '') AS whole
+  FROM blocklist_cache
+)"""
+
+
+def _matched(rows: str, key_cols: str) -> str:
+    """Pairwise matching of ``rows`` (with ``rid``, ecosystem, pkg, version) against entries."""
+    return f"""m AS (
+  SELECT r.rid, bool_or(e.whole) AS whole_package,
+         list_sort(list_distinct(coalesce(list(e.source) FILTER (WHERE e.source IS NOT NULL), []))) AS sources,
+         min(e.blocked_at) AS first_blocked_at,
+         list_sort(list_distinct(coalesce(flatten(list(e.reasons) FILTER (WHERE e.reasons IS NOT NULL)), []))) AS reasons
+  FROM {rows} r JOIN ent e
+    ON r.ecosystem = e.ecosystem AND r.pkg = e.pkg AND (e.whole OR r.version = e.version)
+  GROUP BY r.rid
+)"""
+
+
+MALWARE_BADGES_SQL = f"""
+WITH {_ENTRIES},
+pv AS (SELECT row_number() OVER () AS rid, ecosystem, package_name, {pkg_key()} AS pkg, version FROM public_versions),
+{_matched('pv', '')}
+SELECT pv.ecosystem, pv.package_name, pv.version, m.rid IS NOT NULL AS blocked,
+       coalesce(m.whole_package, false) AS whole_package, m.sources, m.first_blocked_at,
+       list_filter(m.reasons, lambda x: x IS NOT NULL) AS reasons
+FROM pv LEFT JOIN m ON pv.rid = m.rid
+"""
+
+CURATED_BLOCKED_VERSIONS_SQL = f"""
+WITH {_ENTRIES},
+cv AS (SELECT row_number() OVER () AS rid, * FROM (
+         SELECT DISTINCT ecosystem, {pkg_key()} AS pkg, version FROM curated_versions)),
+blt AS (SELECT DISTINCT ecosystem, {pkg_key()} AS pkg, version FROM built_versions),
+{_matched('cv', '')}
+SELECT cv.ecosystem, cv.pkg AS package_name, cv.version,
+       CASE WHEN EXISTS (SELECT 1 FROM blt b WHERE b.ecosystem = cv.ecosystem AND b.pkg = cv.pkg
+                         AND b.version = cv.version) THEN 'built' ELSE 'mirrored' END AS provenance,
+       m.whole_package, m.sources, m.first_blocked_at, list_filter(m.reasons, lambda x: x IS NOT NULL) AS reasons
+FROM cv JOIN m ON cv.rid = m.rid
+"""
