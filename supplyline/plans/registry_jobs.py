@@ -101,3 +101,61 @@ def npm_latest_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
         "package_name", F.col("version").alias("latest"), "whole_package", "sources", "first_blocked_at",
         F.coalesce("in_curated", F.lit(False)).alias("in_curated"),
     )
+
+
+# --- Reference SQL (DuckDB) for tests -----------------------------------------------------
+
+from supplyline.plans.sql_parts import iso_ts  # noqa: E402
+
+
+def _latest(kind: str, keys: str = "registry, package_name") -> str:
+    return f"""(SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY fetched_at DESC, doc_id DESC) AS rk
+      FROM registry_docs WHERE kind = '{kind}') WHERE rk = 1)"""
+
+
+_NPM_ROWS = f"""npm_docs AS (
+  SELECT registry, package_name, body FROM {_latest('npm_json')}
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.versions') = 'OBJECT'
+), npm_rows AS (
+  SELECT registry, package_name, body, unnest(json_keys(body, '$.versions')) AS version FROM npm_docs
+)"""
+
+NPM_VERSIONS_SQL = "WITH " + _NPM_ROWS + """
+SELECT registry, 'npm' AS ecosystem, package_name, version,
+       """ + iso_ts("json_extract_string(body, '$.time.\"' || version || '\"')") + """ AS published_at
+FROM npm_rows
+"""
+
+NPM_VERSION_FLAGS_SQL = "WITH " + _NPM_ROWS + """
+SELECT registry, package_name, version,
+       coalesce(version = json_extract_string(body, '$."dist-tags".latest'), false) AS latest,
+       coalesce(len(list_filter(
+           coalesce(json_keys(json_extract(body, '$.versions."' || version || '".scripts')), []),
+           lambda k: k IN ('preinstall', 'install', 'postinstall'))) > 0, false) AS scripts
+FROM npm_rows
+"""
+
+PYPI_VERSIONS_SQL = f"""
+WITH d AS (
+  SELECT registry, package_name, body FROM {_latest('pypi_json')}
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.releases') = 'OBJECT'
+), r AS (SELECT registry, package_name, body, unnest(json_keys(body, '$.releases')) AS version FROM d),
+f AS (
+  SELECT registry, package_name, version,
+         from_json(json_extract(body, '$.releases."' || version || '"'),
+                   '[{{"upload_time_iso_8601": "VARCHAR"}}]') AS files
+  FROM r
+)
+SELECT registry, 'PyPI' AS ecosystem, lower(regexp_replace(package_name, '[-_.]+', '-', 'g')) AS package_name,
+       version, list_min(list_transform(files, lambda x: {iso_ts('x.upload_time_iso_8601')})) AS published_at
+FROM f
+"""
+
+MAVEN_TIMESTAMPS_SQL = f"""
+WITH d AS (SELECT package_name, body FROM {_latest('maven_search', 'package_name')} WHERE json_valid(body)),
+h AS (SELECT package_name, unnest(json_extract(body, '$.response.docs[*]')) AS doc FROM d)
+SELECT package_name, json_extract_string(doc, '$.v') AS version,
+       min(make_timestamptz(CAST(json_extract(doc, '$.timestamp') AS BIGINT) * 1000)) AS published_at
+FROM h WHERE json_extract_string(doc, '$.v') IS NOT NULL GROUP BY 1, 2
+"""

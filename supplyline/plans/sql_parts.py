@@ -44,8 +44,8 @@ PAGES_CTE = """cur AS (
   SELECT ecosystem, page_no, arg_max(body, fetched_at) AS body FROM feed_pages GROUP BY ecosystem, page_no
 ), pg AS (
   SELECT ecosystem, page_no, body,
-         coalesce(json_valid(body) AND json_type(body) = 'OBJECT'
-                  AND json_type(body, '$.items') IN ('ARRAY', 'NULL'), false) AS valid
+         coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                       THEN json_type(body, '$.items') IN ('ARRAY', 'NULL') END, false) AS valid
   FROM cur
 )"""
 
@@ -54,7 +54,7 @@ SCAN_CTE = PAGES_CTE + """, it AS (
   SELECT ecosystem, page_no, CAST(pos AS INTEGER) AS pos,
          json_extract(body, '$.items[' || pos || ']') AS item
   FROM (SELECT ecosystem, page_no, body,
-               unnest(range(coalesce(json_array_length(body, '$.items'), 0))) AS pos
+               unnest(range(CAST(coalesce(json_array_length(body, '$.items'), 0) AS BIGINT))) AS pos
         FROM pg WHERE valid)
 ), scan AS (
   SELECT ecosystem, page_no, pos,
