@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyline.functions.generators import explode_present
 from supplyline.functions.names import package_key
 from supplyline.functions.reasons import MAL_ID_BUCKET, is_mal_id, reason_bucket
 from supplyline.functions.text import join_reasons
@@ -130,11 +131,7 @@ def daily_by(blocklist: DataFrame, column: str) -> DataFrame:
 def reason_facets(entries: DataFrame) -> DataFrame:
     """Each reason bucket with the number of rows having at least one element in it."""
     buckets = F.array_distinct(F.filter(F.transform("reasons", reason_bucket), lambda r: r.isNotNull()))
-    return (
-        entries.select(F.explode(buckets).alias("reason"))
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return explode_present(entries, [], buckets, "reason").groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
 def package_summary(blocklist: DataFrame) -> DataFrame:

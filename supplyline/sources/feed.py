@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplyline.functions.generators import explode_present
 from supplyline.functions.timefmt import parse_iso8601
 from supplyline.schemas import ENTRY_COLUMNS
 
@@ -78,15 +79,11 @@ def explode_items(pages: DataFrame, on_invalid: str = "skip") -> DataFrame:
     """
     if on_invalid not in ("skip", "raise"):
         raise ValueError("on_invalid must be 'skip' or 'raise'")
-    items = F.col("items")
+    failure = F.raise_error(F.format_string("invalid feed page %s/%d", "ecosystem", "page_no"))
+    items = F.when(F.col("valid"), F.col("items"))
     if on_invalid == "raise":
-        items = F.when(
-            F.col("valid"), items
-        ).otherwise(F.raise_error(F.format_string("invalid feed page %s/%d", "ecosystem", "page_no")))
-        source = pages
-    else:
-        source = pages.filter(F.col("valid"))
-    return source.select("ecosystem", "page_no", F.posexplode(items).alias("pos", "item"))
+        items = items.otherwise(failure)
+    return explode_present(pages, ["ecosystem", "page_no"], items, "item", position="pos")
 
 
 def item_fields(items: DataFrame) -> DataFrame:

@@ -275,10 +275,17 @@ def parse_manifests(manifests: DataFrame, formats: list[str] | None = None) -> D
 
 
 def dependencies(parsed: DataFrame) -> DataFrame:
-    """One row per dependency of every readable manifest (repeats kept)."""
-    return parsed.filter(F.col("readable")).select(
-        "manifest_id", "format", "ecosystem", F.explode("deps").alias("d")
-    ).select("manifest_id", "format", "ecosystem", "d.package_name", "d.spec", "d.version")
+    """One row per dependency of every readable manifest (repeats kept).
+
+    Unreadable manifests carry a null ``deps`` array.  ``explode_outer`` followed by a null
+    filter is used instead of ``explode``: for ``explode`` Catalyst infers a
+    ``size(deps) > 0`` filter below the generator, which would run the whole parse twice.
+    """
+    return parsed.select(
+        "manifest_id", "format", "ecosystem", F.explode_outer("deps").alias("d")
+    ).filter(F.col("d").isNotNull()).select(
+        "manifest_id", "format", "ecosystem", "d.package_name", "d.spec", "d.version"
+    )
 
 
 def readable_manifests(parsed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplyline.functions.generators import explode_map_present, explode_present
 from supplyline.functions.names import MAVEN, NPM, PYPI, normalize_pypi_name
 from supplyline.functions.timefmt import parse_iso8601
 
@@ -52,10 +53,9 @@ def npm_quarantine(registry_docs: DataFrame) -> DataFrame:
 
 def npm_version_rows(registry_docs: DataFrame) -> DataFrame:
     """One row per version key, with its ``time`` entry and its version object."""
-    parsed = _npm_parsed(registry_docs).filter(F.col("versions").isNotNull())
-    rows = parsed.select(
-        "registry", "package_name", "time", "latest_tag",
-        F.explode("versions").alias("version", "meta"),
+    rows = explode_map_present(
+        _npm_parsed(registry_docs), ["registry", "package_name", "time", "latest_tag"],
+        F.col("versions"), "version", "meta",
     )
     published = F.try_variant_get(F.try_element_at(F.col("time"), F.col("version")), "$", "string")
     return rows.select(
@@ -108,8 +108,9 @@ def pypi_quarantine(registry_docs: DataFrame) -> DataFrame:
 
 def pypi_versions(registry_docs: DataFrame) -> DataFrame:
     """Releases and their first upload time from PyPI JSON documents."""
-    parsed = _pypi_parsed(registry_docs).filter(F.col("releases").isNotNull())
-    rows = parsed.select("registry", "package_name", F.explode("releases").alias("version", "files"))
+    rows = explode_map_present(
+        _pypi_parsed(registry_docs), ["registry", "package_name"], F.col("releases"), "version", "files"
+    )
     uploads = F.transform(
         "files", lambda f: parse_iso8601(F.try_variant_get(f, "$.upload_time_iso_8601", "string"))
     )
@@ -135,10 +136,8 @@ def _file_version(name: Column) -> Column:
 def pypi_simple_versions(registry_docs: DataFrame) -> DataFrame:
     """Versions offered by simple-index pages, read from the texts of their file links."""
     docs = latest_docs(registry_docs, "pypi_simple")
-    files = docs.select(
-        "registry", "package_name",
-        F.explode(F.regexp_extract_all("body", F.lit(r"<a\b[^>]*>([^<]*)</a>"), F.lit(1))).alias("file"),
-    )
+    links = F.regexp_extract_all("body", F.lit(r"<a\b[^>]*>([^<]*)</a>"), F.lit(1))
+    files = explode_present(docs, ["registry", "package_name"], links, "file")
     versions = files.select(
         "registry", F.lit(PYPI).alias("ecosystem"),
         normalize_pypi_name(F.col("package_name")).alias("package_name"),
@@ -172,23 +171,18 @@ def maven_quarantine(registry_docs: DataFrame) -> DataFrame:
 
 def maven_versions(registry_docs: DataFrame) -> DataFrame:
     """Distinct ``<version>`` texts of ``<versioning><versions>``, exactly as written."""
-    parsed = _maven_parsed(registry_docs).filter(
-        F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
-    )
-    rows = parsed.select(
-        "registry", F.lit(MAVEN).alias("ecosystem"), "package_name",
-        F.explode(F.array_distinct("x.versioning.versions.version")).alias("version"),
-    )
-    return rows.filter(F.col("version").isNotNull())
+    parsed = _maven_parsed(registry_docs)
+    well_formed = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
+    versions = F.when(well_formed, F.array_distinct("x.versioning.versions.version"))
+    rows = explode_present(parsed, ["registry", "package_name"], versions, "version")
+    return rows.select("registry", F.lit(MAVEN).alias("ecosystem"), "package_name", "version")
 
 
 def maven_timestamps(registry_docs: DataFrame) -> DataFrame:
     """Publish times from search responses: ``v`` and millisecond ``timestamp`` per doc."""
     docs = latest_docs(registry_docs, "maven_search", per_registry=False)
-    hits = docs.select(
-        "package_name",
-        F.explode(F.try_variant_get(F.try_parse_json("body"), "$.response.docs", "array<variant>")).alias("d"),
-    )
+    found = F.try_variant_get(F.try_parse_json("body"), "$.response.docs", "array<variant>")
+    hits = explode_present(docs, ["package_name"], found, "d")
     rows = hits.select(
         "package_name",
         F.try_variant_get("d", "$.v", "string").alias("version"),
