@@ -47,6 +47,8 @@ JOBS = {
     "blocklist_full_resync": fj.blocklist_full_resync,
     "sync_gap_audit": fj.sync_gap_audit,
     "stale_cache_entries": fj.stale_cache_entries,
+    "feed_completeness": fj.feed_completeness,
+    "feed_page_quarantine": fj.feed_page_quarantine,
     # registry documents
     "npm_versions": rj.npm_versions,
     "pypi_versions": rj.pypi_versions,
@@ -58,6 +60,7 @@ JOBS = {
     "registry_doc_comparison": rj.registry_doc_comparison,
     "install_script_blocked": rj.install_script_blocked,
     "npm_latest_blocked": rj.npm_latest_blocked,
+    "registry_doc_quarantine": rj.registry_doc_quarantine,
     # manifests
     "package_json_deps": dj.package_json_deps,
     "package_lock_deps": dj.package_lock_deps,
@@ -65,6 +68,7 @@ JOBS = {
     "requirements_deps": dj.requirements_deps,
     "poetry_lock_deps": dj.poetry_lock_deps,
     "manifest_dependencies": dj.manifest_dependencies,
+    "manifest_quarantine": dj.manifest_quarantine,
     "bulk_check": dj.bulk_check,
     "bulk_check_summary": dj.bulk_check_summary,
     "bulk_check_drilldown": dj.bulk_check_drilldown,
