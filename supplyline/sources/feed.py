@@ -49,7 +49,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "*",
         body_is_valid(F.col("doc")).alias("valid"),
         _items_variant(F.col("doc")).alias("items"),
-        F.try_variant_get("doc", "$.nextPageToken", "string").alias("next_token"),
+        F.when(
+            F.schema_of_variant(F.try_variant_get("doc", "$.nextPageToken", "variant")) == "STRING",
+            F.try_variant_get("doc", "$.nextPageToken", "string"),
+        ).alias("next_token"),
     )
 
 

@@ -135,9 +135,10 @@ def package_lock(manifests: DataFrame) -> DataFrame:
         name = F.element_at(F.split(e["key"], "node_modules/"), -1)
         return _dep(name, version, version)
 
-    flat = F.filter(
-        F.transform(flat_entries, to_dep), lambda d: d["version"].isNotNull()
+    not_link = F.filter(
+        flat_entries, lambda e: ~F.coalesce(F.try_variant_get(e["value"], "$.link", "boolean"), F.lit(False))
     )
+    flat = F.filter(F.transform(not_link, to_dep), lambda d: d["version"].isNotNull())
     flat_rows = with_doc.filter(F.col("readable") & F.col("packages").isNotNull()).select(
         *keep, "readable", flat.alias("deps")
     )

@@ -98,3 +98,10 @@ def test_scan_reads_only_needed_columns(spark, odd):
     text = plan.executedPlan().toString()
     assert "ReadSchema" in text and "fetched_at" in text
     assert F is not None
+
+
+def test_next_token_must_be_a_string(spark):
+    rows = [("npm", 0, '{"items":[],"nextPageToken":""}', 0), ("npm", 1, '{"items":[],"nextPageToken":7}', 0),
+            ("npm", 2, '{"items":[],"nextPageToken":"abc"}', 0), ("npm", 3, '{"items":[],"nextPageToken":null}', 0)]
+    report = {r["page_no"]: r["has_next"] for r in feed.page_report(pages(spark, rows)).collect()}
+    assert report == {0: False, 1: False, 2: True, 3: False}

@@ -24,7 +24,7 @@ def test_package_json(spark):
 
 def test_package_lock_flat_and_nested(spark):
     flat = ('{"packages":{"":{"name":"root"},"node_modules/a/node_modules/@s/b":{"version":"2.0.0"},'
-            '"node_modules/c":{"link":true,"resolved":"x"}}}')
+            '"node_modules/c":{"link":true,"resolved":"x"},"node_modules/d":{"link":true,"version":"9.9.9"}}}')
     nested = '{"dependencies":{"a":{"version":"1.0.0","dependencies":{"b":{"version":"2.0.0","dependencies":{"a":{"version":"0.1.0"}}}}}}}'
     deps, bad = parse(spark, [("x/package-lock.json", flat), ("y/package-lock.json", nested)])
     assert deps == sorted([(1, "@s/b", "2.0.0", "2.0.0"), (2, "a", "1.0.0", "1.0.0"), (2, "b", "2.0.0", "2.0.0"),
