@@ -36,6 +36,13 @@ def canonical_ecosystem(typed: Column) -> Column:
     )
 
 
+def normalize_ecosystem(typed: Column) -> Column:
+    """Like :func:`canonical_ecosystem`, but an unknown ecosystem fails the job."""
+    canonical = canonical_ecosystem(typed)
+    failure = F.raise_error(F.concat(F.lit("unknown ecosystem: "), F.coalesce(typed, F.lit(""))))
+    return F.when(canonical.isNotNull(), canonical).otherwise(failure)
+
+
 def maven_group_id(name: Column) -> Column:
     """Text before the first ':' of ``groupId:artifactId``; null without a ':'."""
     return F.when(F.instr(name, ":") > 0, F.substring_index(name, ":", 1))

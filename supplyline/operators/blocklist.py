@@ -119,6 +119,11 @@ def daily_histogram(matches: DataFrame) -> DataFrame:
     return per_day.withColumn("peak", F.max("n").over(Window.partitionBy()))
 
 
+def histogram_peak(histogram: DataFrame) -> DataFrame:
+    """One row: the highest daily count of a histogram (null when it has no days)."""
+    return histogram.agg(F.max("n").alias("peak"))
+
+
 def daily_by(blocklist: DataFrame, column: str) -> DataFrame:
     """Entries per UTC day and value of ``column`` (a null value is its own group)."""
     return (
