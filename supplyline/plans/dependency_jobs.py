@@ -56,9 +56,8 @@ def bulk_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    parsed = _parsed(t)
-    checked = dp.bulk_check(mf.dependencies(parsed), t.curated_versions)
-    return dp.bulk_summary(checked, mf.readable_manifests(parsed))
+    rows = mf.dependencies_with_manifests(_parsed(t))
+    return dp.bulk_summary(dp.bulk_check(rows, t.curated_versions))
 
 
 def bulk_check_drilldown(spark: SparkSession, data_dir: str, n: int = 50, as_of=vs.DEFAULT_AS_OF) -> DataFrame:

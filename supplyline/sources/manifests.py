@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from supplyline.functions.generators import explode_present
 from supplyline.functions.names import NPM, PYPI, normalize_pypi_name
 from supplyline.functions.versions import is_exact_npm_version
+from supplyline.sources.tables import spread
 
 FORMATS = ["package.json", "package-lock.json", "yarn.lock", "requirements.txt", "poetry.lock"]
 ECOSYSTEM_OF = {
@@ -49,35 +51,43 @@ def _dep(name: Column, spec: Column, version: Column) -> Column:
     return F.struct(name.alias("package_name"), spec.alias("spec"), version.alias("version"))
 
 
-def _keep(df: DataFrame) -> list[str]:
-    """Identifying columns carried through a parser unchanged."""
-    return [c for c in ("manifest_id", "path", "format") if c in df.columns]
-
-
 def _text(body: Column) -> Column:
     return F.replace(body, F.lit("\r\n"), F.lit("\n"))
 
 
+# Each parser maps the body column to ``struct<readable, deps, walk>``: whether the body is
+# readable, its dependencies, and whether it still needs the recursive lockfile walk.
+PARSED = T.StructType([
+    T.StructField("readable", T.BooleanType()),
+    T.StructField("deps", DEPS),
+    T.StructField("walk", T.BooleanType()),
+])
+
+
+def _parsed(readable: Column, deps: Column, walk: Column | None = None) -> Column:
+    return F.struct(
+        readable.alias("readable"),
+        F.when(readable, deps).cast(DEPS).alias("deps"),
+        (walk if walk is not None else F.lit(False)).alias("walk"),
+    )
+
+
 # --- package.json ---------------------------------------------------------------------
 
-def package_json(manifests: DataFrame) -> DataFrame:
-    """Declared dependencies of package.json files, one entry per section entry."""
-    doc = F.try_parse_json("body")
-    with_doc = manifests.select(*_keep(manifests), doc.alias("doc"))
-    readable = F.try_variant_get("doc", "$", "map<string,variant>").isNotNull()
+def package_json(body: Column) -> Column:
+    """Declared dependencies of a package.json, one entry per section entry."""
+    doc = F.try_parse_json(body)
+    readable = F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
     sections = F.array_compact(F.array(*[
-        F.map_entries(F.try_variant_get("doc", f"$.{s}", "map<string,variant>")) for s in PACKAGE_JSON_SECTIONS
+        F.map_entries(F.try_variant_get(doc, f"$.{s}", "map<string,variant>")) for s in PACKAGE_JSON_SECTIONS
     ]))
-    entries = F.flatten(sections)
 
     def to_dep(e: Column) -> Column:
         spec = F.try_variant_get(e["value"], "$", "string")
         return _dep(e["key"], spec, F.when(is_exact_npm_version(spec), spec))
 
-    return with_doc.select(
-        *_keep(manifests), readable.alias("readable"),
-        F.when(readable, F.coalesce(F.transform(entries, to_dep), F.array().cast(DEPS))).alias("deps"),
-    )
+    deps = F.coalesce(F.transform(F.flatten(sections), to_dep), F.array().cast(DEPS))
+    return _parsed(readable, deps)
 
 
 # --- package-lock.json --------------------------------------------------------------------
@@ -85,7 +95,8 @@ def package_json(manifests: DataFrame) -> DataFrame:
 def _nested_lock_deps_udf():
     """An Arrow-batched function listing the entries of the nested ``dependencies`` layout
     at every depth.  Built inside a function so its code travels with the task instead of
-    requiring this package on the executors."""
+    requiring this package on the executors.  Null bodies (all other manifests) pass
+    through as null."""
 
     def walk(doc) -> list[dict]:
         out: list[dict] = []
@@ -104,6 +115,8 @@ def _nested_lock_deps_udf():
         return out
 
     def one(body):
+        if body is None:
+            return None
         try:
             return walk(json.loads(body))
         except (ValueError, TypeError):
@@ -116,39 +129,23 @@ def _nested_lock_deps_udf():
     return nested_lock_deps
 
 
-def package_lock(manifests: DataFrame) -> DataFrame:
-    """Resolved packages of package-lock.json files: the flat ``packages`` layout with
-    built-in expressions, the older nested ``dependencies`` layout with a recursive walk."""
-    doc = F.try_parse_json("body")
-    keep = _keep(manifests)
-    with_doc = manifests.select(
-        *keep, "body", doc.alias("doc"),
-    ).select(
-        *keep, "body",
-        F.try_variant_get("doc", "$", "map<string,variant>").isNotNull().alias("readable"),
-        F.try_variant_get("doc", "$.packages", "map<string,variant>").alias("packages"),
+def package_lock(body: Column) -> Column:
+    """Resolved packages of a package-lock.json: the flat ``packages`` layout here; the older
+    nested ``dependencies`` layout is marked for the recursive walk."""
+    doc = F.try_parse_json(body)
+    readable = F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
+    packages = F.try_variant_get(doc, "$.packages", "map<string,variant>")
+    entries = F.filter(
+        F.map_entries(packages),
+        lambda e: (e["key"] != "") & ~F.coalesce(F.try_variant_get(e["value"], "$.link", "boolean"), F.lit(False)),
     )
-    flat_entries = F.filter(F.map_entries("packages"), lambda e: e["key"] != "")
 
     def to_dep(e: Column) -> Column:
         version = F.try_variant_get(e["value"], "$.version", "string")
-        name = F.element_at(F.split(e["key"], "node_modules/"), -1)
-        return _dep(name, version, version)
+        return _dep(F.element_at(F.split(e["key"], "node_modules/"), -1), version, version)
 
-    not_link = F.filter(
-        flat_entries, lambda e: ~F.coalesce(F.try_variant_get(e["value"], "$.link", "boolean"), F.lit(False))
-    )
-    flat = F.filter(F.transform(not_link, to_dep), lambda d: d["version"].isNotNull())
-    flat_rows = with_doc.filter(F.col("readable") & F.col("packages").isNotNull()).select(
-        *keep, "readable", flat.alias("deps")
-    )
-    nested_rows = with_doc.filter(F.col("readable") & F.col("packages").isNull()).select(
-        *keep, "readable", F.coalesce(_nested_lock_deps_udf()("body"), F.array().cast(DEPS)).alias("deps")
-    )
-    unreadable = with_doc.filter(~F.col("readable")).select(
-        *keep, "readable", F.lit(None).cast(DEPS).alias("deps")
-    )
-    return flat_rows.unionByName(nested_rows).unionByName(unreadable)
+    flat = F.filter(F.transform(entries, to_dep), lambda d: d["version"].isNotNull())
+    return _parsed(readable, flat, readable & packages.isNull())
 
 
 # --- yarn.lock ------------------------------------------------------------------------------
@@ -157,10 +154,9 @@ def _unquote(s: Column) -> Column:
     return F.regexp_replace(F.trim(s), r'^"|"$', "")
 
 
-def yarn_lock(manifests: DataFrame) -> DataFrame:
-    """Entries of yarn.lock files (classic and newer syntax), one per entry block."""
-    text = _text(F.col("body"))
-    blocks = F.split(text, r"\n(?=\S)")
+def yarn_lock(body: Column) -> Column:
+    """Entries of a yarn.lock (classic and newer syntax), one per entry block."""
+    blocks = F.split(_text(body), r"\n(?=\S)")
 
     def header(b: Column) -> Column:
         return F.rtrim(F.substring_index(b, "\n", 1))
@@ -169,24 +165,18 @@ def yarn_lock(manifests: DataFrame) -> DataFrame:
         h = header(b)
         return h.endswith(":") & ~h.startswith("#") & (h != "__metadata:")
 
-    def to_dep(b: Column) -> Column:
+    def to_entry(b: Column) -> Column:
         h = header(b)
         specs = F.transform(F.split(_unquote(F.substr(h, F.lit(1), F.length(h) - 1)), ","), _unquote)
         first = specs[0]
         name = F.when(first.rlike("^.+@"), F.regexp_extract(first, r"^(.+)@", 1)).otherwise(first)
-        version = F.regexp_extract(b, r'\n[ \t]+version:?[ \t]+"?([^"\n]*?)"?[ \t]*(\n|$)', 1)
-        workspace = F.exists(specs, lambda s: s.contains("@workspace:"))
-        return F.struct(
-            _dep(name, F.nullif(version, F.lit("")), F.nullif(version, F.lit(""))).alias("dep"),
-            workspace.alias("workspace"),
-        )
+        version = F.nullif(F.regexp_extract(b, r'\n[ \t]+version:?[ \t]+"?([^"\n]*?)"?[ \t]*(\n|$)', 1), F.lit(""))
+        workspace = F.exists(specs, lambda sp: sp.contains("@workspace:"))
+        return F.struct(_dep(name, version, version).alias("dep"), workspace.alias("workspace"))
 
-    entries = F.transform(F.filter(blocks, is_entry), to_dep)
+    entries = F.transform(F.filter(blocks, is_entry), to_entry)
     deps = F.transform(F.filter(entries, lambda e: ~e["workspace"]), lambda e: e["dep"])
-    readable = ~F.col("body").rlike(_BINARY)
-    return manifests.select(
-        *_keep(manifests), readable.alias("readable"), F.when(readable, deps).alias("deps")
-    )
+    return _parsed(~body.rlike(_BINARY), deps)
 
 
 # --- requirements.txt ---------------------------------------------------------------------
@@ -194,9 +184,9 @@ def yarn_lock(manifests: DataFrame) -> DataFrame:
 _REQ_NAME = r"^([A-Za-z0-9._-]+)"
 
 
-def requirements(manifests: DataFrame) -> DataFrame:
-    """Requirement lines of requirements.txt files; only ``==`` pins count as versions."""
-    text = F.regexp_replace(_text(F.col("body")), r"\\\n", " ")
+def requirements(body: Column) -> Column:
+    """Requirement lines of a requirements.txt; only ``==`` pins count as versions."""
+    text = F.regexp_replace(_text(body), r"\\\n", " ")
     lines = F.transform(F.split(text, "\n"), lambda ln: F.trim(F.regexp_replace(ln, r"(^|\s)#.*$", "")))
     kept = F.filter(
         lines,
@@ -217,18 +207,15 @@ def requirements(manifests: DataFrame) -> DataFrame:
         )
 
     parsed = F.transform(kept, to_dep)
-    readable = ~F.col("body").rlike(_BINARY) & F.forall(parsed, lambda p: p["named"])
-    return manifests.select(
-        *_keep(manifests), readable.alias("readable"),
-        F.when(readable, F.transform(parsed, lambda p: p["dep"])).alias("deps"),
-    )
+    readable = ~body.rlike(_BINARY) & F.forall(parsed, lambda p: p["named"])
+    return _parsed(readable, F.transform(parsed, lambda p: p["dep"]))
 
 
 # --- poetry.lock ------------------------------------------------------------------------------
 
-def poetry_lock(manifests: DataFrame) -> DataFrame:
-    """Locked packages of poetry.lock files, one per ``[[package]]`` table."""
-    tables = F.split(_text(F.col("body")), r"\n(?=\[)")
+def poetry_lock(body: Column) -> Column:
+    """Locked packages of a poetry.lock, one per ``[[package]]`` table."""
+    tables = F.split(_text(body), r"\n(?=\[)")
     packages = F.filter(tables, lambda t: F.rtrim(F.substring_index(t, "\n", 1)) == "[[package]]")
 
     def to_dep(t: Column) -> Column:
@@ -236,11 +223,7 @@ def poetry_lock(manifests: DataFrame) -> DataFrame:
         version = F.regexp_extract(t, r"""(?m)^version\s*=\s*["']([^"'\n]*)["']""", 1)
         return _dep(normalize_pypi_name(name), version, version)
 
-    readable = ~F.col("body").rlike(_BINARY)
-    return manifests.select(
-        *_keep(manifests), readable.alias("readable"),
-        F.when(readable, F.transform(packages, to_dep)).alias("deps"),
-    )
+    return _parsed(~body.rlike(_BINARY), F.transform(packages, to_dep))
 
 
 PARSERS = {
@@ -255,24 +238,35 @@ PARSERS = {
 def parse_manifests(manifests: DataFrame, formats: list[str] | None = None) -> DataFrame:
     """Per manifest: ``manifest_id, path, format, ecosystem, readable, deps``.
 
-    Each format's manifests go to their parser and the results are unioned; manifests of
-    an unknown format are kept with ``readable`` false and no dependencies.
+    One scan: each row's file name selects its parser inside a single ``CASE`` (only the
+    matching branch is evaluated), so the corpus is read once whatever the mix of formats.
+    Only nested-layout lockfiles reach the Python walk; every other row hands it a null.
+    Manifests of an unknown format are kept with ``readable`` false and no dependencies.
     """
     typed = manifests.withColumn("format", file_format(F.col("path")))
-    parts = []
+    if formats is not None:
+        typed = typed.filter(F.col("format").isin(formats))
+    typed = spread(typed)
+    body = F.col("body")
+    unknown = F.struct(F.lit(False).alias("readable"), F.lit(None).cast(DEPS).alias("deps"),
+                       F.lit(False).alias("walk"))
+    choice = None
+    ecosystem = None
     for fmt in formats or FORMATS:
-        parsed = PARSERS[fmt](typed.filter(F.col("format") == fmt))
-        parts.append(parsed.withColumn("ecosystem", F.lit(ECOSYSTEM_OF[fmt])))
-    if formats is None:
-        unknown = typed.filter(~F.col("format").isin(FORMATS)).select(
-            "manifest_id", "path", "format", F.lit(False).alias("readable"),
-            F.lit(None).cast(DEPS).alias("deps"), F.lit(None).cast("string").alias("ecosystem"),
-        )
-        parts.append(unknown)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        cond = F.col("format") == fmt
+        choice = (F.when(cond, PARSERS[fmt](body)) if choice is None else choice.when(cond, PARSERS[fmt](body)))
+        eco = F.lit(ECOSYSTEM_OF[fmt])
+        ecosystem = F.when(cond, eco) if ecosystem is None else ecosystem.when(cond, eco)
+    parsed = typed.select(
+        "manifest_id", "path", "format", "body", ecosystem.alias("ecosystem"), choice.otherwise(unknown).alias("p")
+    )
+    deps = F.col("p.deps")
+    if formats is None or "package-lock.json" in formats:
+        walked = _nested_lock_deps_udf()(F.when(F.col("p.walk"), body))
+        deps = F.when(F.col("p.walk"), F.coalesce(walked, F.array().cast(DEPS))).otherwise(deps)
+    return parsed.select(
+        "manifest_id", "path", "format", "ecosystem", F.col("p.readable").alias("readable"), deps.alias("deps"),
+    )
 
 
 def dependencies(parsed: DataFrame) -> DataFrame:
@@ -289,6 +283,20 @@ def dependencies(parsed: DataFrame) -> DataFrame:
     )
 
 
+def dependencies_with_manifests(parsed: DataFrame) -> DataFrame:
+    """Dependency rows (``is_dep`` true) plus one marker row per readable manifest
+    (``is_dep`` false, null package), so per-manifest totals that must include manifests
+    without dependencies need only this one pass over the corpus."""
+    marker = F.array(F.struct(
+        F.lit(None).cast("string").alias("package_name"), F.lit(None).cast("string").alias("spec"),
+        F.lit(None).cast("string").alias("version"), F.lit(False).alias("is_dep"),
+    ))
+    flagged = F.transform("deps", lambda d: d.withField("is_dep", F.lit(True)))
+    rows = explode_present(parsed, ["manifest_id", "format", "ecosystem"],
+                           F.when(F.col("readable"), F.concat(marker, flagged)), "d")
+    return rows.select("manifest_id", "format", "ecosystem", "d.package_name", "d.spec", "d.version", "d.is_dep")
+
+
 def readable_manifests(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("readable")).select("manifest_id", "format")
 
