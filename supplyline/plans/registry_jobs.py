@@ -159,3 +159,55 @@ SELECT package_name, json_extract_string(doc, '$.v') AS version,
        min(make_timestamptz(CAST(json_extract(doc, '$.timestamp') AS BIGINT) * 1000)) AS published_at
 FROM h WHERE json_extract_string(doc, '$.v') IS NOT NULL GROUP BY 1, 2
 """
+
+PYPI_SIMPLE_VERSIONS_SQL = f"""
+WITH d AS (SELECT registry, package_name, body FROM {_latest('pypi_simple')}),
+f AS (SELECT registry, package_name, trim(unnest(regexp_extract_all(body, '<a\\b[^>]*>([^<]*)</a>', 1))) AS file FROM d),
+v AS (
+  SELECT registry, package_name,
+         CASE WHEN suffix(file, '.whl') THEN split_part(file, '-', 2)
+              WHEN suffix(file, '.tar.gz') OR suffix(file, '.zip') THEN
+                CASE WHEN strpos(regexp_replace(file, '(\\.tar\\.gz|\\.zip)$', ''), '-') > 0
+                     THEN regexp_extract(regexp_replace(file, '(\\.tar\\.gz|\\.zip)$', ''), '[^-]*$') END
+         END AS version
+  FROM f
+)
+SELECT DISTINCT registry, 'PyPI' AS ecosystem, lower(regexp_replace(package_name, '[-_.]+', '-', 'g')) AS package_name,
+       version
+FROM v WHERE version IS NOT NULL AND version <> ''
+"""
+
+_NPM_ENTRIES = """ent AS (
+  SELECT package_name AS pkg, version AS ever, source, blocked_at, (version IS NULL OR version = '') AS whole
+  FROM blocklist_cache WHERE ecosystem = 'npm'
+)"""
+
+INSTALL_SCRIPT_BLOCKED_SQL = "WITH " + _NPM_ROWS + ", " + _NPM_ENTRIES + """,
+flags AS (
+  SELECT package_name, version, coalesce(version = json_extract_string(body, '$."dist-tags".latest'), false) AS latest,
+         coalesce(len(list_filter(
+           coalesce(json_keys(json_extract(body, '$.versions."' || version || '".scripts')), []),
+           lambda k: k IN ('preinstall', 'install', 'postinstall'))) > 0, false) AS scripts
+  FROM npm_rows WHERE registry = 'public'
+)
+SELECT f.package_name, f.version, f.latest, bool_or(e.whole) AS whole_package,
+       list_sort(list_distinct(coalesce(list(e.source) FILTER (WHERE e.source IS NOT NULL), []))) AS sources,
+       min(e.blocked_at) AS first_blocked_at
+FROM flags f JOIN ent e ON e.pkg = f.package_name AND (e.whole OR e.ever = f.version)
+WHERE f.scripts
+GROUP BY f.package_name, f.version, f.latest
+"""
+
+NPM_LATEST_BLOCKED_SQL = "WITH " + _NPM_ROWS + ", " + _NPM_ENTRIES + """,
+tags AS (
+  SELECT DISTINCT package_name, json_extract_string(body, '$."dist-tags".latest') AS latest
+  FROM npm_docs WHERE registry = 'public' AND json_type(body, '$."dist-tags".latest') = 'VARCHAR'
+),
+cur AS (SELECT DISTINCT package_name, version FROM npm_rows WHERE registry = 'curated')
+SELECT t.package_name, t.latest, bool_or(e.whole) AS whole_package,
+       list_sort(list_distinct(coalesce(list(e.source) FILTER (WHERE e.source IS NOT NULL), []))) AS sources,
+       min(e.blocked_at) AS first_blocked_at,
+       EXISTS (SELECT 1 FROM cur c WHERE c.package_name = t.package_name AND c.version = t.latest) AS in_curated
+FROM tags t JOIN ent e ON e.pkg = t.package_name AND (e.whole OR e.ever = t.latest)
+GROUP BY t.package_name, t.latest
+"""
