@@ -109,8 +109,8 @@ def _nested_lock_deps_udf():
                 if not isinstance(meta, dict):
                     continue
                 version = meta.get("version")
-                if isinstance(version, str):
-                    out.append({"package_name": name, "spec": version, "version": version})
+                version = version if isinstance(version, str) else None
+                out.append({"package_name": name, "spec": version, "version": version})
                 stack.append(meta.get("dependencies"))
         return out
 
@@ -220,7 +220,7 @@ def poetry_lock(body: Column) -> Column:
 
     def to_dep(t: Column) -> Column:
         name = F.regexp_extract(t, r"""(?m)^name\s*=\s*["']([^"'\n]*)["']""", 1)
-        version = F.regexp_extract(t, r"""(?m)^version\s*=\s*["']([^"'\n]*)["']""", 1)
+        version = F.nullif(F.regexp_extract(t, r"""(?m)^version\s*=\s*["']([^"'\n]*)["']""", 1), F.lit(""))
         return _dep(normalize_pypi_name(name), version, version)
 
     return _parsed(~body.rlike(_BINARY), F.transform(packages, to_dep))

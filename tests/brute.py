@@ -62,8 +62,8 @@ def parse_manifest(path: str, body: str):
                 return
             for name, meta in deps.items():
                 if isinstance(meta, dict):
-                    if isinstance(meta.get("version"), str):
-                        out.append((name, meta["version"], meta["version"]))
+                    version = meta.get("version") if isinstance(meta.get("version"), str) else None
+                    out.append((name, version, version))
                     walk(meta.get("dependencies"))
 
         walk(doc.get("dependencies"))
@@ -122,7 +122,7 @@ def parse_manifest(path: str, body: str):
             continue
         name = re.search(r"""(?m)^name\s*=\s*["']([^"'\n]*)["']""", t)
         version = re.search(r"""(?m)^version\s*=\s*["']([^"'\n]*)["']""", t)
-        v = version.group(1) if version else ""
+        v = (version.group(1) if version else "") or None
         out.append((norm(name.group(1) if name else ""), v, v))
     return fmt, out
 

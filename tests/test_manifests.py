@@ -25,10 +25,11 @@ def test_package_json(spark):
 def test_package_lock_flat_and_nested(spark):
     flat = ('{"packages":{"":{"name":"root"},"node_modules/a/node_modules/@s/b":{"version":"2.0.0"},'
             '"node_modules/c":{"link":true,"resolved":"x"},"node_modules/d":{"link":true,"version":"9.9.9"}}}')
-    nested = '{"dependencies":{"a":{"version":"1.0.0","dependencies":{"b":{"version":"2.0.0","dependencies":{"a":{"version":"0.1.0"}}}}}}}'
+    nested = ('{"dependencies":{"a":{"version":"1.0.0","dependencies":{"b":{"version":"2.0.0",'
+              '"dependencies":{"a":{"version":"0.1.0"}}}}},"c":{"bundled":true}}}')
     deps, bad = parse(spark, [("x/package-lock.json", flat), ("y/package-lock.json", nested)])
     assert deps == sorted([(1, "@s/b", "2.0.0", "2.0.0"), (2, "a", "1.0.0", "1.0.0"), (2, "b", "2.0.0", "2.0.0"),
-                           (2, "a", "0.1.0", "0.1.0")], key=str)
+                           (2, "a", "0.1.0", "0.1.0"), (2, "c", None, None)], key=str)
     assert bad == []
 
 
@@ -55,9 +56,10 @@ def test_requirements(spark):
 
 def test_poetry_lock(spark):
     body = ('[[package]]\nname = "A_b"\nversion = "1.0"\n\n[package.dependencies]\nb = ">=2"\n\n'
-            '[[package]]\nname = "c"\nversion = \'2.0\'\n\n[metadata]\nlock-version = "2.0"\n')
+            '[[package]]\nname = "c"\nversion = \'2.0\'\n\n[[package]]\nname = "d"\n\n'
+            '[metadata]\nlock-version = "2.0"\n')
     deps, bad = parse(spark, [("poetry.lock", body)])
-    assert deps == sorted([(1, "a-b", "1.0", "1.0"), (1, "c", "2.0", "2.0")], key=str)
+    assert deps == sorted([(1, "a-b", "1.0", "1.0"), (1, "c", "2.0", "2.0"), (1, "d", None, None)], key=str)
 
 
 def test_quarantine_unknown_and_unreadable(spark):
