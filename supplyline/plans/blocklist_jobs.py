@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyline.operators import blocklist as bl
 from supplyline.plans.common import Tables
+from supplyline.plans.sql_parts import MAL_ID, pkg_key, utc_date
 
 
 def blocklist_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,6 @@ def approx_distinct_blocked_packages(spark: SparkSession, data_dir: str) -> Data
 
 # --- Reference SQL (DuckDB) for tests -----------------------------------------------------
 
-from supplyline.plans.sql_parts import MAL_ID, pkg_key, utc_date  # noqa: E402
 
 _KEYED = f"(SELECT *, {pkg_key()} AS pkg FROM blocklist_cache)"
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from supplyline.functions.names import MAVEN
 from supplyline.operators.matching import flag
 from supplyline.plans.common import Tables
+from supplyline.plans.sql_parts import iso_ts
 from supplyline.sources import registry_docs as rd
 
 VK = ["ecosystem", "package_name", "version"]
@@ -105,7 +106,6 @@ def npm_latest_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) for tests -----------------------------------------------------
 
-from supplyline.plans.sql_parts import iso_ts  # noqa: E402
 
 
 def _latest(kind: str, keys: str = "registry, package_name") -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplyline.operators import versions as vs
 from supplyline.operators.matching import flag
 from supplyline.plans.common import Tables
+from supplyline.plans.sql_parts import STABLE, pkg_key, utc_date
 
 
 def _comparison_all(t: Tables) -> DataFrame:
@@ -85,7 +86,6 @@ def curated_blocked_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) for tests -----------------------------------------------------
 
-from supplyline.plans.sql_parts import STABLE, pkg_key, utc_date  # noqa: E402
 
 _ALL_VERSIONS = f"""
 pub AS (SELECT ecosystem, {pkg_key()} AS package_name, version, min(published_at) AS published_at

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from supplyline.operators import sync as sy
 from supplyline.plans import feed_jobs
 from supplyline.plans.feed_jobs import FeedRun
-from supplyline.sinks import read_blocklist, write_blocklist, write_json_lines, write_tsv
+from supplyline.sinks import read_blocklist, write_blocklist, write_tsv
 from supplyline.sources.tables import read_table
 from tests.helpers import rows_of
 
