@@ -23,11 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh folder is created and registered; on a cluster an absent setting is an error,
     because a machine-local folder would not be visible to the executors.
     """
-    sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local SparkContext
+        if conf_dir:
+            return conf_dir
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     root = sc.getCheckpointDir()
     if root:
         return root
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir

@@ -18,7 +18,11 @@ def spread(df: DataFrame) -> DataFrame:
     A small input read from one file is one split, and parsing it would run in one task.
     Large inputs already have many splits and are returned unchanged (no shuffle).
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Spark Connect) session exposes neither; leave the input as is
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
