@@ -137,6 +137,28 @@ def items_json(feed_pages: DataFrame) -> DataFrame:
     return rows.select("ecosystem", "page_no", "pos", F.to_json("item").alias("item_json"))
 
 
+def entries_and_incomplete(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct feed entries (seven columns) and the ecosystems that have an invalid page.
+
+    One aggregation over the validated current pages yields both: each page adds a marker
+    row carrying its validity, and the results are split on an aggregated flag, which
+    Catalyst keeps above the aggregate, so both share one exchange and one parse.
+    """
+    marker = F.array(F.parse_json(F.lit("{}")))
+    elements = F.when(F.col("valid"), F.concat(marker, F.col("items"))).otherwise(marker)
+    rows = item_fields(explode_present(pages, ["ecosystem", "page_no", "valid"], elements, "item", position="pos"))
+    is_page = F.col("pos") == 0
+    entry = [F.when(~is_page, F.col(c)).alias(c) for c in ENTRY_COLUMNS[1:]]
+    # One struct of aggregates: column pruning cannot drop parts of it differently in the
+    # two branches, which would make their exchanges differ and defeat the reuse.
+    groups = rows.groupBy("ecosystem", *entry, is_page.alias("_page")).agg(
+        F.struct(F.bool_and("valid").alias("complete"), F.max(is_page).alias("is_page")).alias("_g")
+    )
+    entries = groups.filter(~F.col("_g.is_page")).select(*ENTRY_COLUMNS)
+    incomplete = groups.filter(F.col("_g.is_page") & ~F.col("_g.complete")).select("ecosystem")
+    return entries, incomplete
+
+
 def page_report(feed_pages: DataFrame) -> DataFrame:
     """Every landed page as valid or invalid, with item count, next-page flag and retry flag."""
     per_fetch = parse_pages(feed_pages.select("ecosystem", "page_no", "fetched_at", "body"))

@@ -45,3 +45,13 @@ def test_manifests_are_scanned_once(spark, sf001):
     text = plan(dependency_jobs.bulk_check_summary(spark, sf001))
     scans = [line for line in text.split("\n") if "FileScan parquet" in line and "manifests" in line]
     assert len(scans) == 1
+
+
+def test_feed_parsed_once_for_entries_and_completeness(spark, sf001):
+    from supplyline.plans import feed_jobs
+
+    for df in (feed_jobs.malware_check(spark, sf001), feed_jobs.stale_cache_entries(spark, sf001)):
+        df.collect()
+        final = plan(df).split("== Initial Plan ==")[0]
+        assert final.count("Generate ") == 1
+        assert "ReusedExchange" in final
