@@ -7,9 +7,10 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: ISO 8601 date-time with optional fraction and optional offset.
-ISO8601_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+#: ISO 8601 date-time with optional fraction and optional offset, nothing before or after
+#: (``\z``: a trailing line break does not match).
+ISO8601_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_iso8601(text: Column) -> Column:

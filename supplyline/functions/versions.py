@@ -11,7 +11,7 @@ PYPI_PRERELEASE = r"(?i)^[^+]*[0-9][._-]?(a|b|c|rc|alpha|beta|pre|preview|dev)[.
 MAVEN_PRERELEASE = r"(?i)[0-9._-]((alpha|beta|milestone|rc|cr|snapshot|preview|ea)[._-]?[0-9]*|[abm][0-9]+)([._-]|$)"
 
 #: An exact npm version: digits.digits.digits, optional '-' pre-release and '+' build parts.
-NPM_EXACT_VERSION = r"^[0-9]+\.[0-9]+\.[0-9]+(-[0-9A-Za-z.-]+)?(\+[0-9A-Za-z.-]+)?$"
+NPM_EXACT_VERSION = r"^[0-9]+\.[0-9]+\.[0-9]+(-[0-9A-Za-z.-]+)?(\+[0-9A-Za-z.-]+)?\z"
 
 
 def is_prerelease(ecosystem: Column, version: Column) -> Column:

@@ -24,6 +24,8 @@ def one(spark, expr, value, type_="string"):
     ("not-a-date", None),
     ("2026-13-45T00:00:00Z", None),
     ("", None),
+    ("2026-01-12T07:40:28Z\n", None),
+    (" 2026-01-12T07:40:28Z", None),
     (None, None),
 ])
 def test_parse_iso8601(spark, text, expected):
@@ -80,7 +82,7 @@ def test_maven_coordinates(spark, name, group, artifact):
 @pytest.mark.parametrize("spec,exact", [
     ("1.2.0", True), ("1.0.0-rc.1", True), ("1.0.0+build.5", True), ("1.0.0-beta.2+exp.sha", True),
     ("^1.0.0", False), ("~1.0.0", False), (">=1.0.0", False), ("*", False), ("latest", False),
-    ("file:../x", False), ("npm:a@^1", False), ("1.0", False),
+    ("file:../x", False), ("npm:a@^1", False), ("1.0", False), ("1.2.0\n", False),
 ])
 def test_exact_npm_version(spark, spec, exact):
     assert one(spark, is_exact_npm_version, spec) is exact
