@@ -16,6 +16,7 @@ from supplyline.plans.catalog import JOBS
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m supplyline", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")

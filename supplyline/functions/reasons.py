@@ -13,6 +13,7 @@ MAL_ID_BUCKET = "MAL-ID*"
 
 
 def is_mal_id(reason: Column) -> Column:
+    """True when the reason is exactly a MAL advisory id."""
     return reason.rlike(MAL_ID_PATTERN)
 
 

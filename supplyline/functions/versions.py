@@ -25,4 +25,5 @@ def is_prerelease(ecosystem: Column, version: Column) -> Column:
 
 
 def is_exact_npm_version(spec: Column) -> Column:
+    """True when an npm dependency spec pins one exact version rather than a range or tag."""
     return spec.rlike(NPM_EXACT_VERSION)

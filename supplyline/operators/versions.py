@@ -34,6 +34,7 @@ def public_keyed(public: DataFrame) -> DataFrame:
 
 
 def distinct_versions(versions: DataFrame) -> DataFrame:
+    """Distinct (ecosystem, package key, version) of a version table."""
     return keyed(versions).select(*VK).distinct()
 
 
@@ -69,6 +70,7 @@ def most_recent(versions: DataFrame, n: int = 50) -> DataFrame:
 
 
 def with_age(versions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Add ``days_ago``: whole days from the UTC publish date to ``as_of``."""
     return versions.withColumn("days_ago", days_ago(F.col("published_at"), as_of))
 
 
@@ -106,6 +108,7 @@ def _pct(num: str, den: str = "n_public"):
 
 
 def with_percentages(counts: DataFrame) -> DataFrame:
+    """Add covered, built and mirrored shares of the public versions, in percent."""
     return counts.select(
         "*",
         _pct("n_covered").alias("pct_covered"),

@@ -39,36 +39,44 @@ def blocklist_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def package_block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per blocked package: entries, versions, whole-package flag, first and last block, sources."""
     return bl.package_summary(Tables(spark, data_dir).blocklist_cache)
 
 
 def blocked_package_ranking(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` packages with the most entries in each ecosystem, to spot mass-published campaigns."""
     return bl.top_packages(bl.package_summary(Tables(spark, data_dir).blocklist_cache), k)
 
 
 def daily_histogram_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per UTC day and detection source."""
     return bl.daily_by(Tables(spark, data_dir).blocklist_cache, "source").select("day", "source", "n")
 
 
 def daily_histogram_by_ecosystem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and whole-package entries per UTC day and ecosystem."""
     return bl.daily_by(Tables(spark, data_dir).blocklist_cache, "ecosystem").select(
         "day", "ecosystem", "n", "whole_package"
     )
 
 
 def daily_new_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: dated entries and packages blocked for the first time."""
     return bl.daily_new_packages(Tables(spark, data_dir).blocklist_cache)
 
 
 def blocklist_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stored entries with how many times each is stored."""
     return bl.dedup(Tables(spark, data_dir).blocklist_cache)
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packages and entries per combination of detection sources."""
     return bl.source_overlap(Tables(spark, data_dir).blocklist_cache)
 
 
 def approx_distinct_blocked_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: exact entry count and a sketch estimate of distinct blocked packages."""
     return bl.approx_daily_packages(Tables(spark, data_dir).blocklist_cache)
 
 

@@ -15,30 +15,37 @@ VK = ["ecosystem", "package_name", "version"]
 
 
 def npm_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions and publish times from the npm package documents of both registries."""
     return rd.npm_versions(Tables(spark, data_dir).registry_docs)
 
 
 def pypi_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases and first upload times from the PyPI JSON documents."""
     return rd.pypi_versions(Tables(spark, data_dir).registry_docs)
 
 
 def pypi_simple_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions offered by the simple-index pages, read from their file links."""
     return rd.pypi_simple_versions(Tables(spark, data_dir).registry_docs)
 
 
 def maven_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions listed in the Maven metadata documents of both registries."""
     return rd.maven_versions(Tables(spark, data_dir).registry_docs)
 
 
 def maven_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maven publish times from the search-service responses."""
     return rd.maven_timestamps(Tables(spark, data_dir).registry_docs)
 
 
 def attach_publish_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public Maven metadata versions with their publish times from the search responses."""
     return rd.attach_publish_dates(Tables(spark, data_dir).registry_docs)
 
 
 def npm_version_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each npm version with its latest-tag and install-script flags."""
     return rd.npm_version_flags(Tables(spark, data_dir).registry_docs)
 
 

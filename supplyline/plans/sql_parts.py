@@ -78,5 +78,6 @@ ENTRY_COLS = "ecosystem, package_name, version, scope, source, blocked_at, reaso
 
 
 def same_entry(a: str, b: str) -> str:
+    """SQL condition: two aliases hold the same entry (seven columns, nulls equal)."""
     cols = ["ecosystem", "package_name", "version", "scope", "source", "blocked_at", "reasons"]
     return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in cols)

@@ -26,34 +26,41 @@ def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ecosystem_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated coverage rolled up per ecosystem, built and mirrored."""
     return vs.ecosystem_coverage(vs.coverage_summary(_comparison_all(Tables(spark, data_dir))))
 
 
 def coverage_by_publish_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated coverage per ecosystem and UTC publish year."""
     return vs.coverage_by_year(_comparison_all(Tables(spark, data_dir)))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, n: int = 50, as_of=vs.DEFAULT_AS_OF) -> DataFrame:
+    """Recent stable public versions the curated registry lacks, per package."""
     t = Tables(spark, data_dir)
     view = vs.version_comparison(t.public_versions, t.curated_versions, t.built_versions, n=n, as_of=as_of)
     return vs.coverage_gaps(view, t.curated_versions)
 
 
 def curated_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the curated registry trails the public one, per carried package."""
     t = Tables(spark, data_dir)
     return vs.curated_lag(t.public_versions, t.curated_versions)
 
 
 def version_age_percentiles(spark: SparkSession, data_dir: str, as_of=vs.DEFAULT_AS_OF) -> DataFrame:
+    """Approximate median and 90th percentile version age per ecosystem."""
     return vs.age_percentiles(Tables(spark, data_dir).public_versions, as_of)
 
 
 def provenance_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built records the registry does not carry, and versions recorded as built twice."""
     t = Tables(spark, data_dir)
     return vs.provenance_consistency(t.built_versions, t.curated_versions)
 
 
 def maven_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Maven package name split into group id and artifact id."""
     t = Tables(spark, data_dir)
     return vs.maven_coordinates(t.public_versions, t.curated_versions)
 

@@ -298,6 +298,7 @@ def dependencies_with_manifests(parsed: DataFrame) -> DataFrame:
 
 
 def readable_manifests(parsed: DataFrame) -> DataFrame:
+    """Manifests their parser could read, with their format."""
     return parsed.filter(F.col("readable")).select("manifest_id", "format")
 
 

@@ -101,6 +101,7 @@ def _pypi_parsed(registry_docs: DataFrame) -> DataFrame:
 
 
 def pypi_quarantine(registry_docs: DataFrame) -> DataFrame:
+    """PyPI JSON documents whose body has no releases object."""
     return _pypi_parsed(registry_docs).filter(F.col("releases").isNull()).select(
         "doc_id", "registry", "package_name", "body", F.lit("no releases object").alias("reason")
     )
