@@ -84,6 +84,7 @@ JOBS = {
     "stream_reason_facets": sj.stream_reason_facets,
     "stream_curated_alerts": sj.stream_curated_alerts,
     "stream_manifest_alerts": sj.stream_manifest_alerts,
+    "stream_page_state": sj.stream_page_state,
 }
 
 
