@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,39 +10,31 @@ UTC = "UTC"
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: all day buckets and date filters are UTC days."""
-    if spark.conf.get("spark.sql.session.timeZone") != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+    """Pin the session time zone to UTC: all day buckets and date filters are UTC days.
+
+    JSON objects that repeat a key stay readable, and the last value counts.
+    """
+    for key, value in (("spark.sql.session.timeZone", UTC), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """Return the shared folder for intermediate data, which all executors can read.
 
-    When the setting is absent and the session runs in local mode (tests, a laptop), a
-    fresh folder is created and registered; on a cluster an absent setting is an error,
-    because a machine-local folder would not be visible to the executors.
+    This is the folder named by ``spark.checkpoint.dir``. Where that is unset, a folder in
+    the warehouse (``spark.sql.warehouse.dir``) serves instead.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        sc = spark.sparkContext
-    except Exception:  # a remote (Spark Connect) session has no local SparkContext
-        if conf_dir:
-            return conf_dir
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    root = sc.getCheckpointDir()
-    if root:
-        return root
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-        return sc.getCheckpointDir() or conf_dir
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="supplyline-ckpt-"))
-    return sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint()`` write to the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the checkpoint root for one run of one job."""
+    """A new, unused folder below the shared folder for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/supplyline/{name}-{uuid.uuid4().hex}"
