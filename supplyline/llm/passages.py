@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from supplyline.llm.common import stored
+from supplyline.llm.common import slices, stored
 from supplyline.llm.components import connected_components
 
 #: Words in a shingle, and the Jaccard similarity of the shingles from which passages are equal.
@@ -97,8 +97,9 @@ def _passages(docs: DataFrame, bands: int) -> DataFrame:
     size, n = PASSAGE - SHINGLE + 1, bands
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, seen = [], set()
+        seen: set[int] = set()
+        for batch in slices(batches, 2048):
+            rows = []
             for i, text in enumerate(batch["text"].to_pylist()):
                 s = shingles(text)
                 at = passage_starts(s)
@@ -134,7 +135,7 @@ def _with_shingles(found: DataFrame, docs: DataFrame) -> DataFrame:
     size = PASSAGE - SHINGLE + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, sets = [], []
             for text, wanted in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
                 s = shingles(text).view(np.int64)
