@@ -13,11 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from supplyline.llm.common import slices
+
 #: Words of more symbols than this are merged with a heap, which gives the same parts.
 SHORT = 64
 #: Encoded pieces of text that a Python worker remembers.
 REMEMBERED = 400_000
 NO_RANK = 1 << 60
+#: Texts of these characters are split into words here, as the library's splitter is slower.
+COMMON = re.compile(r"[\t\n\r\x20-\x7eÀ-ÖØ-öø-ÿ]*")
+COMMON_CLASSES = {r"\p{L}": "a-zA-ZÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9"}
 
 
 class WordEncoder:
@@ -30,7 +35,12 @@ class WordEncoder:
         rules = Tokenizer.from_str(spec)
         self.plain, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         spec = json.loads(spec)
-        model = spec["model"]
+        model, pattern = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for name, characters in COMMON_CLASSES.items():
+            pattern = pattern.replace(name, characters)
+        self.common_words = re.compile(pattern).findall
+        letters = filter(COMMON.fullmatch, map(chr, range(33, 256)))
+        self.common_symbols = str.maketrans({c: "".join(symbols for symbols, _ in self.split(c)) for c in letters})
         self.suffix = model["end_of_word_suffix"]
         self.vocab = model["vocab"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
@@ -38,6 +48,7 @@ class WordEncoder:
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
         self.known: dict[str, bytes] = {}
+        self.known_words: dict[str, list[int]] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers.
@@ -66,52 +77,68 @@ class WordEncoder:
             if part in self.special:
                 out.append(self.special[part])
                 continue
-            for word, _ in self.split(self.plain(part)):
-                out += self._merged(word)
+            if not COMMON.fullmatch(part):
+                for symbols, _ in self.split(self.plain(part)):
+                    out += self._merged(symbols)
+                continue
+            for word in self.common_words(part.lower()):
+                ids = self.known_words.get(word)
+                if ids is None:
+                    if len(self.known_words) >= REMEMBERED:
+                        self.known_words.clear()
+                    ids = self.known_words[word] = self._merged(word.translate(self.common_symbols))
+                out += ids
         return out
 
     def _merged(self, word: str) -> list[int]:
-        n = len(word)
-        bounds = [*range(n), n + len(self.suffix)]
-        word += self.suffix
-        bounds = self._merge_short(word, bounds) if n <= SHORT else self._merge_long(word, bounds)
-        return [self.vocab[word[a:b]] for a, b in zip(bounds, bounds[1:]) if word[a:b] in self.vocab]
-
-    def _rank(self, word: str, start: int, middle: int, end: int) -> int:
-        return self.ranks.get((word[start:middle], word[middle:end]), NO_RANK)
-
-    def _merge_short(self, word: str, bounds: list[int]) -> list[int]:
-        """Keep each adjacent pair's rank in a list; merge the least and renew its neighbours."""
-        ranks = [self._rank(word, *bounds[i : i + 3]) for i in range(len(bounds) - 2)]
+        parts = [*word[:-1], word[-1] + self.suffix]
+        parts = self._merge_short(parts) if len(parts) <= SHORT else self._merge_long(parts)
+        return [self.vocab[p] for p in parts if p in self.vocab]
+
+    def _merge_short(self, parts: list[str]) -> list[str]:
+        """Keep the rank of each boundary between two parts in a list.
+
+        The boundary with the least rank is deleted, which joins its parts, and the ranks of
+        the boundaries beside it are renewed, until no pair of parts has a merge.
+        """
+        rank = self.ranks.get
+        ranks = [rank(pair, NO_RANK) for pair in zip(parts, parts[1:])]
         while ranks:
             least = min(ranks)
             if least == NO_RANK:
                 break
             i = ranks.index(least)
-            del bounds[i + 1], ranks[i]
+            parts[i] += parts[i + 1]
+            del parts[i + 1], ranks[i]
             if i < len(ranks):
-                ranks[i] = self._rank(word, *bounds[i : i + 3])
+                ranks[i] = rank((parts[i], parts[i + 1]), NO_RANK)
             if i:
-                ranks[i - 1] = self._rank(word, *bounds[i - 1 : i + 2])
-        return bounds
-
-    def _merge_long(self, word: str, bounds: list[int]) -> list[int]:
-        """The same merges in n log n steps: parts form a chain, a heap holds the pairs' ranks."""
-        after = dict(zip(bounds, bounds[1:]))
-        before = dict(zip(bounds[1:], bounds))
-        heap = [(self._rank(word, *bounds[i : i + 3]), *bounds[i : i + 3]) for i in range(len(bounds) - 2)]
-        heap = [pair for pair in heap if pair[0] < NO_RANK]
-        heapq.heapify(heap)
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NO_RANK)
+        return parts
+
+    def _merge_long(self, parts: list[str]) -> list[str]:
+        """The same merges in n log n steps: parts form a chain, a heap holds the boundaries' ranks."""
+        chain = dict(enumerate(parts))
+        after, before = {i: i + 1 for i in chain}, {i: i - 1 for i in chain}
+        heap: list[tuple[int, int, str, str]] = []
+
+        def push(i: int, j: int) -> None:
+            if i in chain and j in chain and (pair := (chain[i], chain[j])) in self.ranks:
+                heapq.heappush(heap, (self.ranks[pair], i, *pair))
+
+        for i in range(len(parts) - 1):
+            push(i, i + 1)
         while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if after.get(start) != middle or after.get(middle) != end:
+            _, i, left, right = heapq.heappop(heap)
+            j = after.get(i)
+            if chain.get(i) != left or chain.get(j) != right:
                 continue  # one of its parts has been merged since
-            after[start], before[end] = end, start
-            del after[middle], before[middle]
-            for a, b, c in ((before.get(start), start, end), (start, end, after.get(end))):
-                if a is not None and c is not None and (rank := self._rank(word, a, b, c)) < NO_RANK:
-                    heapq.heappush(heap, (rank, a, b, c))
-        return [*after, bounds[-1]]
+            chain[i] += chain.pop(j)
+            after[i] = after.pop(j)
+            before[after[i]] = i
+            push(before[i], i)
+            push(i, after[i])
+        return list(chain.values())
 
 
 @lru_cache(maxsize=2)
@@ -132,7 +159,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(spec.value).encode
-        for batch in batches:
+        for batch in slices(batches):
             ids = pa.array([encode(t) for t in batch["text"].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
@@ -150,7 +177,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoder(spec.value).decode
-        for batch in batches:
+        for batch in slices(batches):
             text = pa.array([decode(i or b"") for i in batch["ids"].to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], text], ["doc_id", "ids", "text"])
 

@@ -213,13 +213,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``doc_id`` with the passage) and ``removed`` (false in that document, which keeps it).
     Documents that share nothing do not appear. Rows with the same id count as one document.
     """
-    same = _passages(docs, 0).groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    everywhere = stored(_passages(docs, 0), "passages")
+    same = everywhere.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     linked = connected_components(near_links(docs)).withColumnRenamed("node", "id")
     groups = same.join(linked, "id", "left").where("first != last OR component IS NOT NULL")
     groups = stored(groups.select("id", "first", "last", F.coalesce("component", "id").alias("root")), "passage-groups")
     roots = groups.groupBy("root").agg(F.min("first").alias("component_id"), F.max("last").alias("last")).where("component_id != last")
     named = groups.select("id", "root").join(roots, "root").select("id", "component_id")
-    places = _passages(docs, 0).join(named, "id").select("doc_id", "at", "component_id")
+    places = everywhere.join(named, "id").select("doc_id", "at", "component_id")
 
     # within a shared run passages start at most GAP words apart
     before = Window.partitionBy("doc_id", "component_id").orderBy("at")

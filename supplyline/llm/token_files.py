@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,10 +17,8 @@ from tokenizers import Tokenizer
 
 from supplyline.llm.common import stored
 
-#: A space next to other white space; elsewhere a space always opens a new token.
-LOOSE_SPACE = re.compile(r"\s | \s")
 #: Encoded pieces of text that a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class ByteLevelEncoder:
@@ -32,23 +30,45 @@ class ByteLevelEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
+        self.marks = {mark: self.whole(mark) for mark in ",."}
+
+    def packed(self, ids: list[int]) -> bytes:
+        return array("HI"[self.dtype.itemsize // 4], ids).tobytes()
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, in the machine format of ``dtype``."""
-        pieces = [None if LOOSE_SPACE.search(t) or any(s in t for s in self.special) else t.split(" ") for t in texts]
+        """The ids of each text, in the machine format of ``dtype``.
+
+        Between words a space always opens a new token, so each piece behind a space is encoded
+        on its own. A text with a space next to other white space, or with a special token in
+        it, is encoded as a whole.
+        """
+        pieces = [t.split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for p in pieces if p for w in p[1:]} - self.known.keys())
+        self.learn({w for p in pieces for w in p[1:]} - self.known.keys())
+        known, out = self.known.__getitem__, []
+        for text, (first, *rest) in zip(texts, pieces):
+            ids = list(map(known, rest))
+            plain = None not in ids and first == first.rstrip() and not any(s in first for s in self.special)
+            out.append(self.whole(first) + b"".join(ids) if plain else self.whole(text))
+        return out
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode new pieces; those that can't stand alone are remembered as None."""
+        loose = {w for w in pieces if w != w.strip() or not w or any(s in w for s in self.special)}
+        self.known.update(dict.fromkeys(loose))
+        # a comma or full stop behind plain letters is a token of its own
+        marked = {w for w in pieces if w[-1:] in self.marks and w.isascii() and w[:-1].isalpha()}
+        new = list((pieces - loose - marked) | ({w[:-1] for w in marked} - self.known.keys()))
         for i in range(0, len(new), 4096):
             part = new[i : i + 4096]
             found = self.tokenizer.encode_batch_fast([" " + w for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(part, found))
-        known = self.known.__getitem__
-        return [self.whole(t) if p is None else self.whole(p[0]) + b"".join(map(known, p[1:])) for t, p in zip(texts, pieces)]
+            self.known.update((w, self.packed(e.ids)) for w, e in zip(part, found))
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
 
 
 @lru_cache(maxsize=2)
