@@ -246,15 +246,16 @@ def comparison_report(view: DataFrame, summary: DataFrame) -> DataFrame:
             F.col("version"), line.alias("line"),
         ))).alias("rows")
     )
+    count = lambda name: F.coalesce(name, F.lit(0))
     header = F.format_string(
         "%s %s\nCoverage: %d of %d public versions (%.1f%%): %d built, %d mirrored",
-        F.col("ecosystem"), F.col("package_name"), F.col("n_covered"), F.col("n_public"),
-        F.coalesce("pct_covered", F.lit(0.0)), F.col("n_built"), F.col("n_mirrored"),
+        F.col("ecosystem"), F.col("package_name"), count("n_covered"), count("n_public"),
+        F.coalesce("pct_covered", F.lit(0.0)), count("n_built"), count("n_mirrored"),
     )
     columns = F.format_string("%-24s %-7s %-8s %-9s %-10s %s", F.lit("VERSION"), F.lit("PUBLIC"),
                               F.lit("CURATED"), F.lit("STATUS"), F.lit("PUBLISHED"), F.lit("AGE"))
-    body = F.array_join(F.reverse(F.transform("rows", lambda r: r["line"])), "\n")
-    return summary.join(lines, PK, "inner").select(
+    body = F.coalesce(F.array_join(F.reverse(F.transform("rows", lambda r: r["line"])), "\n"), F.lit("(no stable versions)"))
+    return summary.join(lines, PK, "full").select(
         *PK, F.concat_ws("\n", header, columns, body).alias("report")
     )
 

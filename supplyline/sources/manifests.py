@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from supplyline.functions.generators import explode_present
 from supplyline.functions.names import NPM, PYPI, normalize_pypi_name
 from supplyline.functions.versions import is_exact_npm_version
-from supplyline.sources.tables import spread
 
 FORMATS = ["package.json", "package-lock.json", "yarn.lock", "requirements.txt", "poetry.lock"]
 ECOSYSTEM_OF = {
@@ -52,7 +51,8 @@ def _dep(name: Column, spec: Column, version: Column) -> Column:
 
 
 def _text(body: Column) -> Column:
-    return F.replace(body, F.lit("\r\n"), F.lit("\n"))
+    """The body with plain line ends and without a byte-order mark."""
+    return F.regexp_replace(F.replace(body, F.lit("\r\n"), F.lit("\n")), r"^\uFEFF", "")
 
 
 # Each parser maps the body column to ``struct<readable, deps, walk>``: whether the body is
@@ -176,7 +176,9 @@ def yarn_lock(body: Column) -> Column:
 
     entries = F.transform(F.filter(blocks, is_entry), to_entry)
     deps = F.transform(F.filter(entries, lambda e: ~e["workspace"]), lambda e: e["dep"])
-    return _parsed(~body.rlike(_BINARY), deps)
+    # in this format every line without indent is a comment or opens an entry
+    formatted = F.forall(blocks, lambda b: (header(b) == "") | header(b).startswith("#") | header(b).endswith(":"))
+    return _parsed(~body.rlike(_BINARY) & formatted, deps)
 
 
 # --- requirements.txt ---------------------------------------------------------------------
@@ -187,7 +189,7 @@ _REQ_NAME = r"^([A-Za-z0-9._-]+)"
 def requirements(body: Column) -> Column:
     """Requirement lines of a requirements.txt; only ``==`` pins count as versions."""
     text = F.regexp_replace(_text(body), r"\\\n", " ")
-    lines = F.transform(F.split(text, "\n"), lambda ln: F.trim(F.regexp_replace(ln, r"(^|\s)#.*$", "")))
+    lines = F.transform(F.split(text, "\n"), lambda ln: F.regexp_replace(ln, r"^\s+|(^|\s)#.*$|\s+$", ""))
     kept = F.filter(
         lines,
         lambda ln: (ln != "") & ~ln.startswith("-") & ~ln.startswith(".") & ~ln.startswith("/")
@@ -223,7 +225,10 @@ def poetry_lock(body: Column) -> Column:
         version = F.nullif(F.regexp_extract(t, r"""(?m)^version\s*=\s*["']([^"'\n]*)["']""", 1), F.lit(""))
         return _dep(normalize_pypi_name(name), version, version)
 
-    return _parsed(~body.rlike(_BINARY), F.transform(packages, to_dep))
+    # in this format the first line that says anything opens a table or sets a key
+    first = F.regexp_extract(_text(body), r"(?m)^[ \t]*([^\s#].*)$", 1)
+    formatted = (first == "") | first.rlike(r"""^(\[|[\w."'-]+\s*=)""")
+    return _parsed(~body.rlike(_BINARY) & formatted, F.transform(packages, to_dep))
 
 
 PARSERS = {
@@ -246,7 +251,6 @@ def parse_manifests(manifests: DataFrame, formats: list[str] | None = None) -> D
     typed = manifests.withColumn("format", file_format(F.col("path")))
     if formats is not None:
         typed = typed.filter(F.col("format").isin(formats))
-    typed = spread(typed)
     body = F.col("body")
     unknown = F.struct(F.lit(False).alias("readable"), F.lit(None).cast(DEPS).alias("deps"),
                        F.lit(False).alias("walk"))
@@ -297,11 +301,6 @@ def dependencies_with_manifests(parsed: DataFrame) -> DataFrame:
     return rows.select("manifest_id", "format", "ecosystem", "d.package_name", "d.spec", "d.version", "d.is_dep")
 
 
-def readable_manifests(parsed: DataFrame) -> DataFrame:
-    """Manifests their parser could read, with their format."""
-    return parsed.filter(F.col("readable")).select("manifest_id", "format")
-
-
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Manifests that yield nothing because of their name or body, with the reason."""
     return parsed.filter(~F.col("readable")).select(

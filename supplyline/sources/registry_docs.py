@@ -24,6 +24,8 @@ def latest_docs(registry_docs: DataFrame, kind: str, per_registry: bool = True)
     """The latest fetch of each package's document of ``kind``."""
     keys = ["registry", "package_name"] if per_registry else ["package_name"]
     docs = registry_docs.filter(F.col("kind") == kind)
+    if kind.startswith("pypi"):  # a project's documents may spell its name differently
+        docs = docs.withColumn("package_name", normalize_pypi_name(F.col("package_name")))
     order = F.struct("fetched_at", "doc_id")
     latest = docs.groupBy(*keys).agg(
         F.max_by(F.struct("doc_id", "registry", "body"), order).alias("_d")
@@ -158,9 +160,11 @@ def _maven_parsed(registry_docs: DataFrame) -> DataFrame:
     docs = latest_docs(registry_docs, "maven_metadata")
     parsed = F.from_xml(
         F.col("body"), MAVEN_METADATA_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"},
     )
-    return docs.select("doc_id", "registry", "package_name", "body", parsed.alias("x"))
+    # the parser stops behind the root element, where only white space and comments may follow
+    ended = F.col("body").rlike(r"(?s)(</metadata\s*>|<metadata[^>]*/>)(\s|<!--((?!-->).)*-->)*\z")
+    return docs.select("doc_id", "registry", "package_name", "body", F.when(ended, parsed).alias("x"))
 
 
 def maven_quarantine(registry_docs: DataFrame) -> DataFrame:

@@ -10,19 +10,3 @@ from supplyline import schemas
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with the library's schema for that table."""
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the session's parallelism before expensive per-row work.
-
-    A small input read from one file is one split, and parsing it would run in one task.
-    Large inputs already have many splits and are returned unchanged (no shuffle).
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a remote (Spark Connect) session exposes neither; leave the input as is
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df

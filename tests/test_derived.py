@@ -207,8 +207,10 @@ def test_comparison_report_covers_every_package(spark, sf001):
                for r in version_jobs.comparison_report(spark, sf001).collect()}
     summary = {(r["ecosystem"], r["package_name"]): r for r in version_jobs.coverage_summary(spark, sf001).collect()}
     view = Counter((r["ecosystem"], r["package_name"]) for r in version_jobs.version_comparison(spark, sf001).collect())
-    assert set(reports) == {k for k in summary if view[k] > 0}
+    assert set(reports) == set(summary) | set(view)
     for key, text in reports.items():
+        if key not in summary or not view[key]:
+            continue
         s = summary[key]
         assert f"Coverage: {s['n_covered']} of {s['n_public']} public versions" in text
         assert len(text.split("\n")) == 3 + view[key]
