@@ -1,9 +1,9 @@
-"""Passages that repeat across documents: find them by MinHash, verify them, cut all but one."""
+"""Passages that repeat across documents, word for word or edited: find them, cut all but one."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,21 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from supplyline.llm.common import slices, stored
-from supplyline.llm.components import connected_components
 
 #: Words in a shingle, and the Jaccard similarity of the shingles from which passages are equal.
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Words in a passage, and the widest gap between the starts of two. A run of words that two
-#: documents share is found for certain from ``PASSAGE + GAP - 1`` = 49 words on.
-PASSAGE = 20
-GAP = 30
-#: Bands of one MinHash value each: passages of similarity 0.8 share one with probability 0.992.
-BANDS = 3
-#: Passages under one band value that Spark joins pair by pair, and passages in a block of the
-#: comparison in blocks that serves fuller values.
-PAIRED = 24
-BLOCK = 1024
+#: Equal words in a row that any two passages of 20 words or more with that similarity share.
+EQUAL = 19
+#: Words in a seed. Each run of ``EQUAL`` words is looked up by the least of its seeds.
+SEED = 8
 REMEMBERED = 1_000_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -73,160 +66,92 @@ def shingles(text: str | None) -> np.ndarray:
     return total
 
 
-def passage_starts(s: np.ndarray) -> np.ndarray:
-    """Where passages start: at the least shingle hash of each ``GAP`` neighbouring places.
+def run_seeds(s: np.ndarray) -> np.ndarray:
+    """For each run of ``EQUAL`` words its least seed, from the text's shingles.
 
-    The choice depends on the words nearby only, so two documents that share a run of words
-    cut it into the same passages, wherever it stands.
+    It depends on the words of the run only, so equal runs have the same one wherever they stand.
     """
-    places = s[: max(0, len(s) - (PASSAGE - SHINGLE))]
-    if not len(places):
-        return np.empty(0, np.int64)
-    width = min(GAP, len(places))
-    least = _slide(places, width)
-    edge = np.zeros(width - 1, np.uint64)
-    return np.flatnonzero(_slide(np.concatenate([edge, least, edge]), width, np.maximum) == places)
+    seeds = _mixed(s[: max(0, len(s) - (SEED - SHINGLE))]) + s[SEED - SHINGLE :]
+    width = EQUAL - SEED + 1
+    return _slide(_mixed(seeds), width) if len(seeds) >= width else np.empty(0, np.uint64)
 
 
-def _passages(docs: DataFrame, bands: int) -> DataFrame:
-    """All passages of all texts: ``doc_id``, ``at`` (first word), ``id`` (hash of its words), ``keys``.
+def _run_ids(s: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the ``EQUAL`` words from each place on."""
+    ids = np.zeros(len(at), np.uint64)
+    for k in (*range(0, EQUAL - SHINGLE, SHINGLE), EQUAL - SHINGLE):
+        ids = _mixed(ids + s[at + k], k)
+    return ids
 
-    With bands, a passage that a task has met before is left out: copies are merged before
-    the shuffle.
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` and free the disk of the shuffles behind it.
+
+    Spark deletes the files of a finished shuffle only when the driver's JVM collects garbage.
     """
-    size, n = PASSAGE - SHINGLE + 1, bands
+    df = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in slices(batches, 2048):
-            rows = []
-            for i, text in enumerate(batch["text"].to_pylist()):
-                s = shingles(text)
-                at = passage_starts(s)
-                if not len(at):
-                    continue
-                ids = np.zeros(len(at), np.uint64)
-                for k in {*range(0, size, SHINGLE), size - 1}:
-                    ids = _mixed(ids + s[at + k], k)
-                at = at[np.concatenate([[True], ids[1:] != ids[:-1]])]
-                ids = ids[np.concatenate([[True], ids[1:] != ids[:-1]])]
-                if n:
-                    new = np.array([x not in seen for x in ids.tolist()])
-                    at, ids = at[new], ids[new]
-                    seen.update(ids.tolist())
-                keys = np.array([_slide(_mixed(s, band + 99), size)[at] for band in range(n)], np.uint64).T if n else np.empty((len(at), 0), np.uint64)
-                rows.append((np.full(len(at), i), at, ids, keys))
-            if not rows:
-                continue
-            which, at, ids, keys = (np.concatenate(x) for x in zip(*rows))
-            columns = [batch["doc_id"].take(pa.array(which)), pa.array(at.astype(np.int32)), pa.array(ids.view(np.int64))]
-            if n:
-                columns.append(pa.ListArray.from_arrays(np.arange(0, len(ids) * n + 1, n, dtype=np.int32), np.ascontiguousarray(keys).view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "id", "keys"][: len(columns)])
-
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, at int, id long" + ", keys array<long>" * bool(n))
-
-
-def _with_shingles(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the shingle hashes of passages (``id``, ``doc_id``, ``at``) from the texts."""
-    wanted = found.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("home"))
-    wanted = wanted.groupBy(F.col("home.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("id", F.col("home.at").alias("at"))).alias("wanted"))
-    size = PASSAGE - SHINGLE + 1
+
+def _scan(docs: DataFrame, found: Callable[..., tuple[np.ndarray, ...]], columns: str, *inputs: str) -> DataFrame:
+    """Rows of ``doc_id`` and ``columns`` from the arrays that ``found`` makes of each text and ``inputs``."""
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, sets = [], []
-            for text, wanted in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
-                s = shingles(text).view(np.int64)
-                for x in wanted:
-                    if x["at"] + size <= len(s):
-                        ids.append(x["id"])
-                        sets.append(np.unique(s[x["at"] : x["at"] + size]))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
-
-    return docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(run, "id long, shingles array<long>").dropDuplicates(["id"])
-
-
-def _linked(rows: pd.DataFrame) -> pd.DataFrame:
-    """Compare all passages of two blocks and link each to the first of those it hangs together with."""
-    sets = rows["shingles"].to_list()
-    values, places = np.unique(np.concatenate(sets), return_inverse=True)
-    common = np.flatnonzero(np.bincount(places) > 1)
-    column = np.full(len(values), -1)
-    column[common] = np.arange(len(common))
-    lengths = np.array([len(s) for s in sets])
-    row, col = np.repeat(np.arange(len(sets)), lengths), column[places]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, len(common), 4096):
-        inside = (col >= low) & (col < low + 4096)
-        part = np.zeros((len(sets), min(4096, len(common) - low)), np.float32)
-        part[row[inside], col[inside] - low] = 1
-        shared += part @ part.T
-    near = shared >= SIMILARITY * (lengths[:, None] + lengths[None, :] - shared)
-    first = np.arange(len(sets))
-    while True:
-        lower = np.where(near, first, len(sets)).min(axis=1, initial=len(sets), where=near | np.eye(len(sets), dtype=bool))
-        lower = np.minimum(first, lower)
-        lower = lower[lower]
-        if (lower == first).all():
-            break
-        first = lower
-    ids = rows["id"].to_numpy()
-    return pd.DataFrame({"a": ids, "b": ids[first]})[ids != ids[first]]
-
-
-def near_links(docs: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between different passages of similarity 0.8 or more.
-
-    Passages that share a band value are compared by their exact Jaccard similarity. Under a
-    value with many passages, all are compared in blocks, and only links that hold them
-    together are given.
+            rows = [found(*x) for x in zip(*(batch[c].to_pylist() for c in ("text", *inputs)))]
+            which = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
+            if len(which):
+                types = [batch["doc_id"].type if name == "component_id" else None for name in names[1:]]
+                values = [pa.array(np.concatenate(x), t) for x, t in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which)), *values], names)
+
+    return docs.select("doc_id", "text", *inputs).mapInArrow(run, schema)
+
+
+def equal_runs(docs: DataFrame) -> DataFrame:
+    """Every run of ``EQUAL`` words or more that stands in several documents, to its true ends.
+
+    Returns ``doc_id``, ``first_word``, ``end_word``, ``component_id`` (smallest ``doc_id`` with
+    the words) and ``home_first`` and ``home_end``, the run's ends in that document.
     """
-    keys = _passages(docs, BANDS).select("doc_id", "at", "id", F.explode("keys").alias("key"))
-    together = Window.partitionBy("key")
-    # overlapping passages of one document are no find
-    several = (F.min("id").over(together) != F.max("id").over(together)) & (F.min("doc_id").over(together) != F.max("doc_id").over(together))
-    found = stored(keys.withColumn("several", several).where("several").drop("several"), "passage-bands")
-    members = found.select("key", "id").distinct().withColumn("n", F.count("*").over(together))
-    sized = stored(members.join(_with_shingles(found, docs), "id"), "passage-sets")
-
-    few = sized.where(F.col("n") <= PAIRED)
-    a = few.select("key", F.col("id").alias("a"), F.col("shingles").alias("x"))
-    b = few.select("key", F.col("id").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    pairs = a.join(b, "key").where((F.col("a") < F.col("b")) & (shared >= SIMILARITY * (F.size("x") + F.size("y") - shared))).select("a", "b")
-
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    many = sized.where(F.col("n") > PAIRED).withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    many = many.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    many = many.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "shingles")
-    return pairs.unionByName(many.groupBy("key", "i", "j").applyInPandas(_linked, "a long, b long")).distinct()
+    seeds = _stored(_scan(docs, lambda text: (np.unique(run_seeds(shingles(text))).view(np.int64),), "seed long"), "passage-seeds")
+    shared = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    wanted = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
+
+    def places(text: str | None, seeds: list[int]) -> tuple[np.ndarray, ...]:
+        s = shingles(text)
+        at = np.flatnonzero(np.isin(run_seeds(s), np.array(seeds, np.int64).view(np.uint64)))
+        return at.astype(np.int32), _run_ids(s, at).view(np.int64)
+
+    runs = _stored(_scan(docs.select("doc_id", "text").join(wanted, "doc_id"), places, "at int, id long", "seeds"), "passage-runs")
+    homes = runs.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("home"), F.max("doc_id").alias("last")).where("home.doc_id != last")
+    runs = runs.join(homes, "id").select("doc_id", "at", F.col("home.doc_id").alias("component_id"), F.col("home.at").alias("home"))
+
+    # runs that overlap or touch are one
+    before = Window.partitionBy("doc_id", "component_id").orderBy("at")
+    starts = F.coalesce(F.col("at") > F.lag("at").over(before) + EQUAL, F.lit(True)).cast("int")
+    joined = runs.withColumn("starts", starts).withColumn("run", F.sum("starts").over(before)).groupBy("doc_id", "component_id", "run")
+    ends = joined.agg(F.min(F.struct("at", "home")).alias("low"), F.max(F.struct("at", "home")).alias("high"))
+    return ends.select(
+        "doc_id", F.col("low.at").alias("first_word"), (F.col("high.at") + EQUAL).alias("end_word"), "component_id",
+        F.col("low.home").alias("home_first"), (F.col("high.home") + EQUAL).alias("home_end"),
+    )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Find every passage that stands in more than one document, word for word or nearly so.
 
     ``docs`` needs ``doc_id`` and ``text``; null texts are empty, and rows without an id are
-    left out. Returns one row for each run of repeated passages in a document: ``doc_id``,
+    left out. Returns one row for each run of repeated words in a document: ``doc_id``,
     ``first_word`` and ``end_word`` (exclusive, counted from 0), ``component_id`` (smallest
     ``doc_id`` with the passage) and ``removed`` (false in that document, which keeps it).
     Documents that share nothing do not appear. Rows with the same id count as one document.
     """
-    everywhere = stored(_passages(docs, 0), "passages")
-    same = everywhere.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    linked = connected_components(near_links(docs)).withColumnRenamed("node", "id")
-    groups = same.join(linked, "id", "left").where("first != last OR component IS NOT NULL")
-    groups = stored(groups.select("id", "first", "last", F.coalesce("component", "id").alias("root")), "passage-groups")
-    roots = groups.groupBy("root").agg(F.min("first").alias("component_id"), F.max("last").alias("last")).where("component_id != last")
-    named = groups.select("id", "root").join(roots, "root").select("id", "component_id")
-    places = everywhere.join(named, "id").select("doc_id", "at", "component_id")
-
-    # within a shared run passages start at most GAP words apart
-    before = Window.partitionBy("doc_id", "component_id").orderBy("at")
-    starts = F.coalesce(F.col("at") > F.lag("at").over(before) + GAP, F.lit(True)).cast("int")
-    runs = places.withColumn("starts", starts).withColumn("run", F.sum("starts").over(before)).groupBy("doc_id", "component_id", "run")
-    runs = runs.agg(F.min("at").alias("first_word"), (F.max("at") + PASSAGE).alias("end_word"))
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    runs = equal_runs(docs)
     return runs.select("doc_id", "first_word", "end_word", "component_id", (F.col("doc_id") != F.col("component_id")).alias("removed"))
 
 

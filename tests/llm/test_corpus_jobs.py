@@ -170,6 +170,31 @@ def test_passages_shared_mid_line_are_cut_once(spark):
     assert all(len(after[i].split()) < len(before[i].split()) - 20 for i in range(1, 40))
 
 
+def _shared(spark, first, second):
+    """Cut runs of documents, made up for this test, that hold ``first`` or ``second`` between own words."""
+    rng = np.random.default_rng(4)
+    some = lambda n: [f"w{x}" for x in rng.integers(0, 10**6, n)]
+    rows, spans = [], []
+    for i in range(0, 60, 2):
+        mark = lambda words: [f"{w}-{i}" for w in words]
+        rows += [(i, " ".join([*some(40), *mark(first), *some(30)])), (i + 1, " ".join([*some(25 + i), *mark(second), *some(20)]))]
+        spans.append((i + 1, 25 + i, 25 + i + len(second), i))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed").collect()
+    return sorted((r["doc_id"], r["first_word"], r["end_word"], r["component_id"]) for r in found), spans
+
+
+def test_shared_passages_are_found_to_their_ends(spark):
+    found, spans = _shared(spark, [f"s{k}" for k in range(51)], [f"s{k}" for k in range(51)])
+    assert found == spans
+
+
+def test_own_words_between_shared_passages_stay(spark):
+    # texts made up for this test
+    text = lambda own: " ".join([*(f"a{k}" for k in range(40)), *(f"{own}{k}" for k in range(10)), *(f"b{k}" for k in range(40))])
+    found = passages.repeated_passages(spark.createDataFrame([(0, text("x")), (1, text("y"))], "doc_id long, text string")).where("removed")
+    assert sorted((r["first_word"], r["end_word"]) for r in found.collect()) == [(0, 40), (50, 90)]
+
+
 def test_preference_pairs(spark):
     # conversations made up for this test
     turn = lambda role, text: {"role": role, "text": text}
