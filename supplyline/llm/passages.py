@@ -22,6 +22,10 @@ SIMILARITY = 0.8
 EQUAL = 19
 #: Words in a seed. Each run of ``EQUAL`` words is looked up by the least of its seeds.
 SEED = 8
+#: The longest edit, in words, that a near copy can hold in one place, and how many words beyond
+#: a run of equal words are compared at a time.
+EDIT = 30
+AROUND = 128
 REMEMBERED = 1_000_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -141,6 +145,47 @@ def equal_runs(docs: DataFrame) -> DataFrame:
     )
 
 
+def _beyond(tokens: list[bytes], edge: int) -> bytes:
+    """Four bytes for each word from ``edge`` on, or, if it is ``~place``, for each before ``place``, backwards."""
+    near = tokens[edge : edge + AROUND] if edge >= 0 else tokens[max(0, ~edge - AROUND) : ~edge][::-1]
+    return np.fromiter(map(_hashes.__getitem__, near), np.uint64, len(near)).astype("<u4").tobytes()
+
+
+def _continued(ours: bytes, theirs: bytes, equal: int, n: int, m: int) -> tuple[int, int, int]:
+    """How far a near copy goes on beyond its edge.
+
+    So far it has ``n`` words here, ``m`` in the other document and ``equal`` shingles in both.
+    Returns the three numbers for the longest stretch that ends in equal words and is similar
+    enough as a whole.
+    """
+    best, i, j = (equal, n, m), 0, 0
+    while True:
+        for a in range(i, min(i + EDIT, len(ours) // 4 - SHINGLE) + 1):
+            b = theirs.find(ours[4 * a : 4 * (a + SHINGLE)], 4 * j, 4 * (j + EDIT + SHINGLE))
+            if b >= 0 and b % 4 == 0:
+                break
+        else:
+            return best
+        b //= 4
+        length = SHINGLE
+        while ours[4 * (a + length) : 4 * (a + length + 1)] == theirs[4 * (b + length) : 4 * (b + length + 1)] != b"":
+            length += 1
+        equal += length - (SHINGLE - 1) * (a > i or b > j)
+        i, j = a + length, b + length
+        if equal >= SIMILARITY * (n + i + m + j - 2 * (SHINGLE - 1) - equal):
+            best = equal, n + i, m + j
+
+
+def near_run(tokens: list[bytes], first: int, end: int, before: bytes, after: bytes) -> tuple[int, int]:
+    """Widen a run of equal words to the whole near copy, given the other document's words around it."""
+    size = equal, n, m = end - first - SHINGLE + 1, end - first, end - first
+    left, right = _beyond(tokens, ~first), _beyond(tokens, end)
+    equal, n, m = _continued(right, after, *size)
+    end += n - size[1]
+    _, wider, _ = _continued(left, before, equal, n, m)
+    return first - (wider - n), end
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Find every passage that stands in more than one document, word for word or nearly so.
 
@@ -149,10 +194,42 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``first_word`` and ``end_word`` (exclusive, counted from 0), ``component_id`` (smallest
     ``doc_id`` with the passage) and ``removed`` (false in that document, which keeps it).
     Documents that share nothing do not appear. Rows with the same id count as one document.
+
+    Near copies share a run of equal words. From there both texts are compared onwards, so an
+    edited passage is found as a whole, with the edited words.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    runs = equal_runs(docs)
-    return runs.select("doc_id", "first_word", "end_word", "component_id", (F.col("doc_id") != F.col("component_id")).alias("removed"))
+    runs = _stored(equal_runs(docs), "equal-runs")
+    kept = runs.where("doc_id = component_id").select("doc_id", "first_word", "end_word", "component_id", F.lit(False).alias("removed"))
+    runs = runs.where("doc_id != component_id").withColumn("before", F.expr("~home_first")).withColumnRenamed("home_end", "after")
+
+    edges = runs.select(F.col("component_id").alias("doc_id"), F.explode(F.array("before", "after")).alias("edge"))
+    edges = edges.groupBy("doc_id").agg(F.collect_set("edge").alias("edges"))
+
+    def around(text: str | None, edges: list[int]) -> tuple[np.ndarray, ...]:
+        tokens = (text or "").encode().lower().split()
+        return np.array(edges, np.int32), np.array([_beyond(tokens, e) for e in edges], object)
+
+    words = _stored(_scan(docs.join(edges, "doc_id"), around, "edge int, words binary", "edges").dropDuplicates(["doc_id", "edge"]), "passage-edges")
+    for side in ("before", "after"):
+        runs = runs.join(words.select(F.col("doc_id").alias("component_id"), F.col("edge").alias(side), F.col("words").alias(f"{side}_words")), ["component_id", side])
+    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("component_id", "first_word", "end_word", "before_words", "after_words")).alias("runs"))
+
+    def widened(text: str | None, runs: list[dict]) -> tuple[np.ndarray, ...]:
+        tokens = (text or "").encode().lower().split()
+        wide = sorted((r["component_id"], *near_run(tokens, r["first_word"], r["end_word"], r["before_words"], r["after_words"])) for r in runs)
+        out: list[list] = []
+        for component, first, end in wide:
+            if out and out[-1][0] == component and first <= out[-1][2]:
+                out[-1][2] = max(out[-1][2], end)
+            else:
+                out.append([component, first, end])
+        ids, firsts, ends = zip(*out)
+        return np.array(firsts, np.int32), np.array(ends, np.int32), np.array(ids, object)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = _scan(docs.join(runs, "doc_id"), widened, f"first_word int, end_word int, component_id {id_type}", "runs").distinct()
+    return found.withColumn("removed", F.lit(True)).unionByName(kept)
 
 
 def cut(text: str | None, runs: list[tuple[int, int]]) -> str | None:

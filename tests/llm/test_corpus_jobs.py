@@ -195,6 +195,12 @@ def test_own_words_between_shared_passages_stay(spark):
     assert sorted((r["first_word"], r["end_word"]) for r in found.collect()) == [(0, 40), (50, 90)]
 
 
+def test_edited_passages_are_found_as_a_whole(spark):
+    words = [f"s{k}" for k in range(60)]
+    found, spans = _shared(spark, words, [*words[:30], "edited", *words[31:]])
+    assert found == spans
+
+
 def test_preference_pairs(spark):
     # conversations made up for this test
     turn = lambda role, text: {"role": role, "text": text}
