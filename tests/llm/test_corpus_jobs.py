@@ -201,6 +201,11 @@ def test_edited_passages_are_found_as_a_whole(spark):
     assert found == spans
 
 
+def test_lines_repeated_back_to_back_are_found_in_full(spark):
+    found, spans = _shared(spark, [f"s{k}" for k in range(10)] * 50, [f"s{k}" for k in range(10)] * 50)
+    assert found == spans
+
+
 def test_preference_pairs(spark):
     # conversations made up for this test
     turn = lambda role, text: {"role": role, "text": text}
