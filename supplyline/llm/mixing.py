@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,52 +13,44 @@ from pyspark.sql.window import Window
 
 #: Characters in a block. A source's documents fill its blocks one after the other.
 BLOCK_CHARS = 100_000
-#: Slots after which the schedule repeats. Weights are rounded to this many parts.
-PERIOD = 1_000
+#: Slots of a source that are looked up together.
+CHUNK = 256
 #: Without given weights a source's weight is its size to this power, which favours small sources.
 TEMPER = 0.9
 
 
-def slot_shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Share ``period`` slots out by weight, at least one for each source with a positive weight."""
-    weights = {s: w for s, w in weights.items() if w > 0}
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources do not fit into a period of {period} slots")
-    if not weights:
-        return {}
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    shares = {s: 1 + math.floor(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], s))[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def schedule(shares: Mapping[str, int]) -> list[str]:
-    """One period of the fair schedule: the source of each slot.
+def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, list[int]]:
+    """The slots of each source, until all have used their number of ``blocks``.
 
     Block ``k`` of a source with weight ``w`` is released at slot ``floor(k / w)`` and due by
     ``ceil((k + 1) / w)``. Of the released blocks the one due first goes next. As the weights
     add up to one, every block meets its deadline. So after any number of slots a source has
-    less than one block more or less than its weight asks for.
+    less than one block more or less than its weight asks for. Whole numbers in the weights'
+    ratio keep this exact.
     """
-    period = sum(shares.values())
-    waiting = [(0, -(-period // n), source, 0) for source, n in shares.items()]
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * scale) for s, w in exact.items()}
+    total = sum(parts.values())
+    waiting = [(0, -(-total // n), source) for source, n in parts.items()]
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots = []
-    for now in range(period):
+    ready: list[tuple[int, str]] = []
+    turns: dict[str, list[int]] = {s: [] for s in parts}
+    now, unfinished = 0, len(parts)
+    while unfinished:
         while waiting and waiting[0][0] <= now:
-            _, due, source, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, source, k))
-        _, source, k = heapq.heappop(ready)
-        slots.append(source)
-        if k + 1 < shares[source]:
-            heapq.heappush(waiting, ((k + 1) * period // shares[source], -(-(k + 2) * period // shares[source]), source, k + 1))
-    return slots
-
-
-def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS, period: int = PERIOD) -> DataFrame:
+            _, due, source = heapq.heappop(waiting)
+            heapq.heappush(ready, (due, source))
+        _, source = heapq.heappop(ready)
+        turns[source].append(now)
+        k, n = len(turns[source]), parts[source]
+        unfinished -= k == blocks[source]
+        heapq.heappush(waiting, (k * total // n, -(-(k + 1) * total // n), source))
+        now += 1
+    return turns
+
+
+def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Give every document its places in a mix of the sources by target weight.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``. All its columns are returned, and
@@ -71,7 +64,7 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars
     without a given weight gets the smallest given one. Without ``weights`` the sources' sizes
     decide (see ``TEMPER``).
 
-    Only one row for each source, whose number is limited by ``period``, reaches the driver.
+    Only one row for each source reaches the driver, which plans one number for each block.
     A source's documents are numbered in many parts, so a very large one is no burden.
     """
     spark = docs.sparkSession
@@ -84,30 +77,26 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars
     sizes = named.groupBy("source", "part").agg(F.sum("size").alias("size"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.select("source", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).limit(period + 1).collect()
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
     totals = {r["source"]: r["size"] for r in totals}
     if weights is None:
         weights = {s: n**TEMPER for s, n in totals.items()}
-    least = min((w for w in weights.values() if w > 0), default=1.0)
-    shares = slot_shares({s: weights.get(s) or least for s in totals}, period)
-
-    turns: dict[str, list[int]] = {s: [] for s in shares}
-    for slot, source in enumerate(schedule(shares)):
-        turns[source].append(slot)
+    weights = {s: w for s, w in weights.items() if w > 0}
+    least = min(weights.values(), default=1.0)
     blocks = {s: -(-n // block_chars) for s, n in totals.items()}
-    place = lambda s, k: k // shares[s] * period + turns[s][k % shares[s]]
-    end = max((place(s, n - 1) for s, n in blocks.items()), default=-1)
-    plan = spark.createDataFrame([(s, turns[s], blocks[s]) for s in shares], "source string, turns array<int>, blocks long")
+    turns = schedule({s: weights.get(s, least) for s in totals}, blocks)
+    counts = spark.createDataFrame([(s, blocks[s], len(t)) for s, t in turns.items()], "source string, blocks long, uses long")
+    chunks = [(s, i // CHUNK, t[i : i + CHUNK]) for s, t in turns.items() for i in range(0, len(t), CHUNK)]
+    plan = spark.createDataFrame(chunks, "source string, chunk long, turns array<long>")
 
     inside = Window.partitionBy("source", "part").orderBy("spot", F.col("doc.doc_id")).rowsBetween(Window.unboundedPreceding, -1)
     rows = named.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    rows = rows.join(firsts, ["source", "part"]).join(F.broadcast(plan), "source")
+    rows = rows.join(firsts, ["source", "part"]).join(F.broadcast(counts), "source")
     start = F.col("first") + F.col("inside")
-    rows = rows.select("doc", "turns", "blocks", F.floor(start / block_chars).alias("block"), (start % block_chars).alias("mix_order"))
+    rows = rows.select("doc", "source", "blocks", "uses", F.floor(start / block_chars).alias("block"), (start % block_chars).alias("mix_order"))
 
-    # a period serves size(turns) blocks of the source, so this many passes reach the end at most
-    passes = F.ceil((F.lit(end // period + 1) * F.size("turns") - F.col("block")) / F.col("blocks"))
-    rows = rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(passes, F.lit(1)) - 1)))
+    passes = F.ceil((F.col("uses") - F.col("block")) / F.col("blocks"))
+    rows = rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), passes - 1)))
     number = F.col("block") + F.col("mix_pass") * F.col("blocks")
-    slot = F.floor(number / F.size("turns")) * period + F.get("turns", (number % F.size("turns")).cast("int"))
-    return rows.withColumn("mix_slot", slot).where(F.col("mix_slot") <= end).select("doc.*", "mix_slot", "mix_pass", "mix_order")
+    rows = rows.withColumn("number", number).withColumn("chunk", F.floor(F.col("number") / CHUNK)).join(F.broadcast(plan), ["source", "chunk"])
+    return rows.select("doc.*", F.get("turns", (F.col("number") % CHUNK).cast("int")).alias("mix_slot"), "mix_pass", "mix_order")

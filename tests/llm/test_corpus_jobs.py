@@ -141,12 +141,17 @@ def test_rules_keep_good_documents(spark, sf001):
     assert sum(r["kept"] == (r["quality"] == 1) for r in rows) >= 0.95 * len(rows)
 
 
-def test_schedule_stays_within_one_block():
-    shares = mixing.slot_shares({"a": 0.5, "b": 0.3, "c": 0.19, "d": 0.01})
-    slots, used = mixing.schedule(shares), Counter()
-    for n, source in enumerate(slots, 1):
-        used[source] += 1
-        assert all(abs(used[s] - n * shares[s] / len(slots)) < 1 for s in shares)
+@pytest.mark.parametrize("weights", [
+    {"a": 0.5, "b": 0.3, "c": 0.19, "d": 0.01},
+    {"hot": 1.0, "small": 0.00001, **{f"s{i}": 0.01 for i in range(18)}},
+    {f"s{i}": 1 + i % 7 for i in range(1500)},
+])
+def test_schedule_stays_within_one_block(weights):
+    turns = mixing.schedule(weights, {s: max(1, int(20_000 * w / sum(weights.values()))) for s, w in weights.items()})
+    assert sorted(n for t in turns.values() for n in t) == list(range(sum(map(len, turns.values()))))
+    for source, slots in turns.items():
+        share = weights[source] / sum(weights.values())
+        assert all(abs(k - (n + 1) * share) < 1 + 1e-6 and abs(k - 1 - n * share) < 1 + 1e-6 for k, n in enumerate(slots, 1))
 
 
 def test_mix_uses_every_document(docs, texts):
