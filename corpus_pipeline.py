@@ -16,13 +16,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id.
+    """Keep one row of each group of near copies: the one with the smallest id.
 
-    Rows without an id stay.
+    Rows are told apart by number, so rows that repeat an id or have none are reduced as well.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy_id"))
-    return docs.join(copies, docs["doc_id"] == copies["_copy_id"], "left_anti")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicate_groups(numbered.select(key.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    kept = groups.select("component_id._row").distinct()
+    return numbered.join(kept, "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from supplyline.llm import (
     bpe, components, jobs, mixing, passages, preferences, quality_classifier, quality_rules, simhash, syncmers, token_files, url_filter,
 )
@@ -60,6 +61,12 @@ def test_simhash_groups(docs, texts):
     assert {i: r["component_id"] for i, r in rows.items()} == group
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (None, "a b c d"), (None, "q r s t u"), (None, "q r s t u"), (5, "v w x y z")]
+    kept = corpus_pipeline.without_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [("a b c d", 1), ("q r s t u", None), ("v w x y z", 5)]
+
+
 def test_near_links_connect_what_all_pairs_connect(spark):
     rng = np.random.default_rng(1)
     center = int(rng.integers(1 << 62))
