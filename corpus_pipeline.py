@@ -33,14 +33,18 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of the mix; documents of small sources come repeatedly."""
-    return mixing.mix(docs).orderBy("mix_slot", "mix_order").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Put the documents in the order of the mix; documents of small sources come repeatedly.
+
+    ``mix_slot`` and ``mix_order`` stay, as files are not always read in the order written.
+    """
+    return mixing.mix(docs).drop("mix_pass").orderBy("mix_slot", "mix_order")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    ids = bpe.encode_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
-    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """Token ids of each document, and its place in the mix."""
+    placed = docs.select(F.struct("doc_id", "mix_slot", "mix_order").alias("doc_id"), "text")
+    ids = bpe.encode_documents(placed, jobs.tokenizer_file("word_bpe_49k.json"))
+    return ids.select("doc_id.*", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -182,6 +182,12 @@ def test_passages_shared_mid_line_are_cut_once(spark):
     assert all(len(after[i].split()) < len(before[i].split()) - 20 for i in range(1, 40))
 
 
+def test_encoded_documents_keep_their_place_in_the_mix(spark, docs):
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    places = lambda df: sorted((r["mix_slot"], r["mix_order"], r["doc_id"]) for r in df.select("mix_slot", "mix_order", "doc_id").collect())
+    assert places(corpus_pipeline.encoded(spark, mixed.repartition(5), "")) == places(mixed)
+
+
 def _shared(spark, first, second):
     """Cut runs of documents, made up for this test, that hold ``first`` or ``second`` between own words."""
     rng = np.random.default_rng(4)
