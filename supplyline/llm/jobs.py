@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyline.llm import bpe, mixing, passages, quality_classifier, quality_rules, simhash, syncmers, token_files, url_filter
+from supplyline.llm import alignment, bpe, filter_audit, mixing, packing, passages, quality_classifier, quality_rules, simhash, syncmers, token_files, url_filter
 from supplyline.llm.common import read, stored
 from supplyline.session import fresh_dir
 
@@ -76,3 +76,30 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.fit(docs, labels.where(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_classifier.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality_classifier.THRESHOLD).cast("int"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of equal bytes, tokens and rows."""
+    placed = packing.shard_documents(read(spark, data_dir, "documents"), shards=16)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer align in every document."""
+    aligned = alignment.align_documents(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    columns = ["doc_id", "n_a", "n_b", "n_groups"]
+    aligned = stored(aligned.select(F.monotonically_increasing_id().alias("row"), *columns, F.size("links").cast("long").alias("n_links"), digest, "links"), "aligned-tokens")
+    scores = alignment.score_links(aligned, stored(alignment.link_counts(aligned), "link-counts"), "row")
+    sums = (F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum"))
+    return aligned.join(scores, "row", "left").select(*columns, "n_links", *sums, "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each language, in every order."""
+    counts = filter_audit.failures(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return filter_audit.audit(stored(counts, "filter-failures"))
