@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from supplyline.llm.common import slices
 
 #: Pieces of text whose alignment a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Pieces that are encoded as one text.
 TOGETHER = 4096
 
@@ -189,7 +189,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_model_file: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(*files.value)
-        for batch in slices(batches, 1024):
+        for batch in slices(batches):
             for rows, columns in tool.texts(batch["text"]):
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows)), *columns], names)
 
