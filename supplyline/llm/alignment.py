@@ -116,7 +116,7 @@ class Aligner:
         """
         words = pc.split_pattern(pc.fill_null(texts, ""), " ")
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.learn([w for w in distinct if w not in self.known])

@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -19,10 +20,16 @@ from supplyline.llm.common import stored
 
 #: Encoded pieces of text that a Python worker remembers.
 REMEMBERED = 800_000
+#: Texts that are encoded at a time.
+SLICE = 512
+#: Pieces that are encoded as one text.
+TOGETHER = 256
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 
 class ByteLevelEncoder:
-    """Encodes text with the tokenizers library and remembers pieces that come again."""
+    """Encodes texts with the tokenizers library, each distinct piece between spaces once."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
@@ -30,45 +37,54 @@ class ByteLevelEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes | None] = {}
         self.marks = {mark: self.whole(mark) for mark in ",."}
 
-    def packed(self, ids: list[int]) -> bytes:
-        return array("HI"[self.dtype.itemsize // 4], ids).tobytes()
-
     def whole(self, text: str) -> bytes:
-        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return self.ids(text).tobytes()
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, in the machine format of ``dtype``.
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, in the machine format of ``dtype``; a null text has none.
 
         Between words a space always opens a new token, so each piece behind a space is encoded
         on its own. A text with a space next to other white space, or with a special token in
         it, is encoded as a whole.
         """
-        pieces = [t.split(" ") for t in texts]
+        pieces = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        coded = pieces.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.learn({w for p in pieces for w in p[1:]} - self.known.keys())
-        known, out = self.known.__getitem__, []
-        for text, (first, *rest) in zip(texts, pieces):
-            ids = list(map(known, rest))
-            plain = None not in ids and first == first.rstrip() and not any(s in first for s in self.special)
-            out.append(self.whole(first) + b"".join(ids) if plain else self.whole(text))
+        self.learn([p for p in distinct if p not in self.known])
+        ids = pa.array([self.known[p] for p in distinct], pa.binary()).take(coded.indices)
+        starts = pieces.offsets.to_numpy()
+        places, data = np.frombuffer(ids.buffers()[1], np.int32), memoryview(ids.buffers()[2])
+        loose = np.concatenate([[0], np.cumsum(ids.is_null().to_numpy(zero_copy_only=False))])
+        plain = np.diff(loose[starts]) == 0
+        out = []
+        for text, ok, rest, end, first in zip(texts, plain, places[starts[:-1] + 1], places[starts[1:]], pieces.values.take(pa.array(starts[:-1])).to_pylist()):
+            out.append(self.whole(first) + data[rest:end] if ok else self.whole(text.as_py() or ""))
         return out
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode new pieces; those that can't stand alone are remembered as None."""
-        loose = {w for w in pieces if w != w.strip() or not w or any(s in w for s in self.special)}
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, many at a time; those that can't stand alone are remembered as None."""
+        loose = {p for p in pieces if p != p.strip() or not p or any(s in p for s in self.special)}
         self.known.update(dict.fromkeys(loose))
         # a comma or full stop behind plain letters is a token of its own
-        marked = {w for w in pieces if w[-1:] in self.marks and w.isascii() and w[:-1].isalpha()}
-        new = list((pieces - loose - marked) | ({w[:-1] for w in marked} - self.known.keys()))
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            found = self.tokenizer.encode_batch_fast([" " + w for w in part], add_special_tokens=False)
-            self.known.update((w, self.packed(e.ids)) for w, e in zip(part, found))
-        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
+        marked = {p for p in pieces if p[-1:] in self.marks and p.isascii() and p[:-1].isalpha()}
+        new = list({p[:-1] if p in marked else p for p in pieces} - loose - self.known.keys())
+        for i in range(0, len(new), TOGETHER):
+            part = new[i : i + TOGETHER]
+            ids = self.ids(" " + " ".join(part))
+            ends = [*np.flatnonzero(self.opens[ids]) * self.dtype.itemsize, ids.nbytes]
+            data = ids.tobytes()
+            self.known.update(zip(part, (data[i:j] for i, j in zip(ends, ends[1:]))))
+        self.known.update((p, self.known[p[:-1]] + self.marks[p[-1]]) for p in marked)
 
 
 @lru_cache(maxsize=2)
@@ -179,8 +195,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             end = np.array([end_id], tool.dtype).tobytes()
             out = out or _SequenceFile(folder, name, tool.dtype, length, rows)
             counts = []
-            for i in range(0, batch.num_rows, 256):
-                for tokens in tool.encode([t or "" for t in batch["text"].slice(i, 256).to_pylist()]):
+            for i in range(0, batch.num_rows, SLICE):
+                for tokens in tool.encode(batch["text"].slice(i, SLICE)):
                     out.add(tokens + end)
                     counts.append(len(tokens) // tool.dtype.itemsize + 1)
             places = position + np.cumsum([0, *counts])
