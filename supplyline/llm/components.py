@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyline.llm.common import stored
+from supplyline.llm.common import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         before = state
-        links = stored(_to_smaller(_to_larger(links)), "links")
+        done, links = links, stored(_to_smaller(_to_larger(links)), "links")
+        discard(done)
 
 
 def _to_larger(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from supplyline.llm.common import slices, stored
+from supplyline.llm.common import discard, slices, stored
 
 #: Words in a shingle, and the Jaccard similarity of the shingles from which passages are equal.
 SHINGLE = 5
@@ -88,16 +88,6 @@ def _run_ids(s: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ids
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` and free the disk of the shuffles behind it.
-
-    Spark deletes the files of a finished shuffle only when the driver's JVM collects garbage.
-    """
-    df = stored(df, name)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df
-
-
 def _scan(docs: DataFrame, found: Callable[..., tuple[np.ndarray, ...]], columns: str, *inputs: str) -> DataFrame:
     """Rows of ``doc_id`` and ``columns`` from the arrays that ``found`` makes of each text and ``inputs``."""
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
@@ -121,7 +111,7 @@ def equal_runs(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``first_word``, ``end_word``, ``component_id`` (smallest ``doc_id`` with
     the words) and ``home_first`` and ``home_end``, the run's ends in that document.
     """
-    seeds = _stored(_scan(docs, lambda text: (np.unique(run_seeds(shingles(text))).view(np.int64),), "seed long"), "passage-seeds")
+    seeds = stored(_scan(docs, lambda text: (np.unique(run_seeds(shingles(text))).view(np.int64),), "seed long"), "passage-seeds")
     shared = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
     wanted = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
 
@@ -130,7 +120,9 @@ def equal_runs(docs: DataFrame) -> DataFrame:
         at = np.flatnonzero(np.isin(run_seeds(s), np.array(seeds, np.int64).view(np.uint64)))
         return at.astype(np.int32), _run_ids(s, at).view(np.int64)
 
-    runs = _stored(_scan(docs.select("doc_id", "text").join(wanted, "doc_id"), places, "at int, id long", "seeds"), "passage-runs")
+    runs = stored(_scan(docs.select("doc_id", "text").join(wanted, "doc_id"), places, "at int, id long", "seeds"), "passage-runs")
+    discard(seeds)
+    places_found = runs
     homes = runs.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("home"), F.max("doc_id").alias("last")).where("home.doc_id != last")
     runs = runs.join(homes, "id").select("doc_id", "at", F.col("home.doc_id").alias("component_id"), F.col("home.at").alias("home"))
 
@@ -139,10 +131,12 @@ def equal_runs(docs: DataFrame) -> DataFrame:
     starts = F.coalesce(F.col("at") > F.lag("at").over(before) + EQUAL, F.lit(True)).cast("int")
     joined = runs.withColumn("starts", starts).withColumn("run", F.sum("starts").over(before)).groupBy("doc_id", "component_id", "run")
     ends = joined.agg(F.min(F.struct("at", "home")).alias("low"), F.max(F.struct("at", "home")).alias("high"))
-    return ends.select(
+    ends = stored(ends.select(
         "doc_id", F.col("low.at").alias("first_word"), (F.col("high.at") + EQUAL).alias("end_word"), "component_id",
         F.col("low.home").alias("home_first"), (F.col("high.home") + EQUAL).alias("home_end"),
-    )
+    ), "equal-runs")
+    discard(places_found)
+    return ends
 
 
 def _beyond(tokens: list[bytes], edge: int) -> bytes:
@@ -196,10 +190,49 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Documents that share nothing do not appear. Rows with the same id count as one document.
 
     Near copies share a run of equal words. From there both texts are compared onwards, so an
-    edited passage is found as a whole, with the edited words.
+    edited passage is found as a whole, with the edited words. No word of a document is both
+    removed and kept: what a document keeps for others ends where its own words are removed.
+    """
+    found = removed_and_homes(docs)
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct(*found.columns[1:])).alias("spans"))
+    kind = found.schema["doc_id"].dataType.simpleString()
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = [(i, *span) for i, found in zip(batch["doc_id"].to_pylist(), batch["spans"].to_pylist()) for span in settled([tuple(s.values()) for s in found])]
+            columns = zip(*rows) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (batch["doc_id"].type, pa.int32(), pa.int32(), batch["doc_id"].type, pa.bool_()))], found_names)
+
+    found_names = found.columns
+    return spans.mapInArrow(settle, f"doc_id {kind}, first_word int, end_word int, component_id {kind}, removed boolean")
+
+
+def settled(spans: list[tuple]) -> list[tuple]:
+    """Cut the removed words of a document out of the spans that it keeps.
+
+    A span is its first and end word, its component and whether it is removed.
     """
+    removed = sorted(s for s in spans if s[3])
+    out = list(removed)
+    for first, end, component, gone in spans:
+        if gone:
+            continue
+        for low, high, *_ in removed:
+            if low >= end:
+                break
+            if high > first:
+                if low > first:
+                    out.append((first, low, component, False))
+                first = high
+        if first < end:
+            out.append((first, end, component, False))
+    return out
+
+
+def removed_and_homes(docs: DataFrame) -> DataFrame:
+    """The rows of ``repeated_passages``, where kept spans may hold words that are removed."""
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    runs = _stored(equal_runs(docs), "equal-runs")
+    runs = equal_runs(docs)
     kept = runs.where("doc_id = component_id").select("doc_id", "first_word", "end_word", "component_id", F.lit(False).alias("removed"))
     runs = runs.where("doc_id != component_id").withColumn("before", F.expr("~home_first")).withColumnRenamed("home_end", "after")
 
@@ -210,7 +243,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         tokens = (text or "").encode().lower().split()
         return np.array(edges, np.int32), np.array([_beyond(tokens, e) for e in edges], object)
 
-    words = _stored(_scan(docs.join(edges, "doc_id"), around, "edge int, words binary", "edges").dropDuplicates(["doc_id", "edge"]), "passage-edges")
+    words = stored(_scan(docs.join(edges, "doc_id"), around, "edge int, words binary", "edges").dropDuplicates(["doc_id", "edge"]), "passage-edges")
     for side in ("before", "after"):
         runs = runs.join(words.select(F.col("doc_id").alias("component_id"), F.col("edge").alias(side), F.col("words").alias(f"{side}_words")), ["component_id", side])
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("component_id", "first_word", "end_word", "before_words", "after_words")).alias("runs"))
@@ -250,7 +283,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     All rows and columns are returned; ``n_chars``, where it exists, is counted anew for the
     texts that change. Rows without an id stay as they are.
     """
-    runs = repeated_passages(docs).where("removed").groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cut_runs"))
+    runs = removed_and_homes(docs).where("removed").groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cut_runs"))
 
     @F.pandas_udf("string")
     def shortened(texts: pd.Series, found: pd.Series) -> pd.Series:

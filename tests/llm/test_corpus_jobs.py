@@ -213,6 +213,15 @@ def test_own_words_between_shared_passages_stay(spark):
     assert sorted((r["first_word"], r["end_word"]) for r in found.collect()) == [(0, 40), (50, 90)]
 
 
+def test_no_word_is_both_kept_and_removed(spark):
+    # texts made up for this test: the second and third share a word that the first lacks
+    text = lambda own: " ".join([*(f"a{k}" for k in range(40)), own, *(f"b{k}" for k in range(40))])
+    found = passages.repeated_passages(spark.createDataFrame([(1, text("x")), (2, text("y")), (3, text("y"))], "doc_id long, text string")).collect()
+    words = lambda gone: {(r["doc_id"], w) for r in found if r["removed"] == gone for w in range(r["first_word"], r["end_word"])}
+    assert words(True) and not words(True) & words(False)
+    assert passages.settled([(5, 20, 1, False), (8, 10, 0, True), (12, 30, 0, True)])[2:] == [(5, 8, 1, False), (10, 12, 1, False)]
+
+
 def test_edited_passages_are_found_as_a_whole(spark):
     words = [f"s{k}" for k in range(60)]
     found, spans = _shared(spark, words, [*words[:30], "edited", *words[31:]])
