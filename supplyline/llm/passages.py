@@ -123,7 +123,7 @@ def equal_runs(docs: DataFrame) -> DataFrame:
     runs = stored(_scan(docs.select("doc_id", "text").join(wanted, "doc_id"), places, "at int, id long", "seeds"), "passage-runs")
     discard(seeds)
     places_found = runs
-    homes = runs.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("home"), F.max("doc_id").alias("last")).where("home.doc_id != last")
+    homes = stored(runs.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("home"), F.max("doc_id").alias("last")).where("home.doc_id != last"), "passage-homes")
     runs = runs.join(homes, "id").select("doc_id", "at", F.col("home.doc_id").alias("component_id"), F.col("home.at").alias("home"))
 
     # runs that overlap or touch are one
