@@ -87,11 +87,15 @@ def search(
 
 
 def newest_first_order() -> list[Column]:
-    """Block time descending (undated last), then the other columns ascending, nulls last."""
+    """Block time descending (undated last), then the other columns ascending, nulls last.
+
+    Without reasons, an empty list comes before a missing one.
+    """
     return [
         F.col("blocked_at").desc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in ("ecosystem", "package_name", "version", "scope", "source")],
         join_reasons(F.col("reasons")).asc_nulls_last(),
+        F.col("reasons").isNull(),
     ]
 
 

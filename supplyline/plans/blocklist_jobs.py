@@ -102,7 +102,7 @@ WITH m AS (
 ), o AS (
   SELECT *, row_number() OVER (ORDER BY blocked_at DESC NULLS LAST, ecosystem ASC NULLS LAST,
       package_name ASC NULLS LAST, version ASC NULLS LAST, scope ASC NULLS LAST, source ASC NULLS LAST,
-      coalesce(array_to_string(reasons, '; '), '') ASC) AS rn
+      coalesce(array_to_string(reasons, '; '), '') ASC, reasons IS NULL) AS rn
   FROM m
 )
 SELECT CAST(rn AS BIGINT) AS row_no, ecosystem, package_name, version, scope, source, blocked_at, reasons
