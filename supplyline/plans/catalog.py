@@ -78,6 +78,10 @@ JOBS = {
     "pinned_versions_unknown": dj.pinned_versions_unknown,
     "manifest_malware_exposure": dj.manifest_malware_exposure,
     "manifest_exposure_summary": dj.manifest_exposure_summary,
+    "npm_range_resolution": dj.npm_range_resolution,
+    "dependency_action_plan": dj.dependency_action_plan,
+    "unclaimed_dependency_names": dj.unclaimed_dependency_names,
+    "typosquat_suspects": dj.typosquat_suspects,
     # streams
     "blocklist_stream_sync": sj.blocklist_stream_sync,
     "stream_daily_histogram": sj.stream_daily_histogram,

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyline.operators import advice
 from supplyline.operators import dependencies as dp
 from supplyline.operators import versions as vs
+from supplyline.operators.ranges import resolve_npm_ranges
 from supplyline.plans.common import Tables
+from supplyline.session import ensure_checkpoint_dir
 from supplyline.sources import manifests as mf
 
 
@@ -106,3 +109,28 @@ def manifest_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exposed manifest: rows, packages, whole-package flag and first block time."""
     t = Tables(spark, data_dir)
     return dp.exposure_summary(dp.exposure(mf.dependencies(_parsed(t)), t.blocklist_cache))
+
+
+def npm_range_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every npm range declared in a package.json resolves to, and whether it lets malware in."""
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, data_dir)
+    return resolve_npm_ranges(_deps_of(spark, data_dir, "package.json"), t.public_versions, t.curated_versions, t.blocklist_cache)
+
+
+def dependency_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every dependency: keep it, move to a safe version, request it, or remove it."""
+    t = Tables(spark, data_dir)
+    return advice.action_plan(mf.dependencies(_parsed(t)), t.public_versions, t.curated_versions, t.blocklist_cache)
+
+
+def unclaimed_dependency_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dependency names that no public registry knows, with how many manifests use them."""
+    t = Tables(spark, data_dir)
+    return advice.unclaimed_names(mf.dependencies(_parsed(t)), t.public_versions, t.blocklist_cache)
+
+
+def typosquat_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dependencies whose name is one typing slip away from a more widely used one."""
+    t = Tables(spark, data_dir)
+    return advice.lookalike_names(mf.dependencies(_parsed(t)), t.blocklist_cache)
