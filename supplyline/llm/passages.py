@@ -283,7 +283,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     All rows and columns are returned; ``n_chars``, where it exists, is counted anew for the
     texts that change. Rows without an id stay as they are.
     """
-    runs = removed_and_homes(docs).where("removed").groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cut_runs"))
+    found = stored(removed_and_homes(docs).where("removed").select("doc_id", "first_word", "end_word"), "repeated-passages")
+    runs = found.groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cut_runs"))
 
     @F.pandas_udf("string")
     def shortened(texts: pd.Series, found: pd.Series) -> pd.Series:
