@@ -3,146 +3,191 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from supplyline.llm.common import discard, slices, stored
+from supplyline.llm.components import connected_components
 
 #: Words in a shingle, and the Jaccard similarity of the shingles from which passages are equal.
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Equal words in a row that any two passages of 20 words or more with that similarity share.
-EQUAL = 19
-#: Words in a seed. Each run of ``EQUAL`` words is looked up by the least of its seeds.
-SEED = 8
-#: The longest edit, in words, that a near copy can hold in one place, and how many words beyond
-#: a run of equal words are compared at a time.
+#: The least number of words in a repeated passage.
+PASSAGE = 20
+#: Words in a paragraph. One starts at the least shingle of every ``APART`` in a row, so an equal
+#: run of ``PARAGRAPH + APART - 1`` words always holds an equal paragraph.
+PARAGRAPH = 12
+APART = 24
+#: MinHash bands of a paragraph, and the signature values in each. Paragraphs with similarity 0.8
+#: share one of them in 87 of 100 cases, and a passage holds several paragraphs.
+BANDS = 2
+BAND_ROWS = 2
+#: The longest edit, in words, that a near copy can hold in one place.
 EDIT = 30
-AROUND = 128
-REMEMBERED = 1_000_000
+#: Words of a text that are sent together to compare them with another text, and how many words
+#: around its equal paragraphs a passage can reach.
+PAGE = 128
+AROUND = 100
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_IS_GAP = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 def _mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values so that each order of them is as good as random."""
-    x = x + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    x = x + np.uint64((seed + 1) * _FACTOR % (1 << 64))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def _slide(x: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
-    """The least (or greatest) value in each window of ``width`` values."""
+def _least(x: np.ndarray, width: int) -> np.ndarray:
+    """The least value in each window of ``width`` values, or in all where they are fewer."""
+    width = min(width, len(x))
     size, out = 1, x
     while 2 * size <= width:
-        out, size = pick(out[:-size], out[size:]), 2 * size
-    return pick(out[: len(out) - (width - size)], out[width - size :]) if size < width else out
+        out, size = np.minimum(out[:-size], out[size:]), 2 * size
+    return np.minimum(out[: len(out) - (width - size)], out[width - size :]) if size < width else out
 
 
-class _Words(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+class _Powers:
+    """Powers of an odd factor and of its inverse modulo 2^64, as many as the longest text needs."""
 
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
 
-_hashes = _Words()
+    def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > len(self.up):
+            size = 1 << n.bit_length()
+            self.up, self.down = np.full((2, size), 1, np.uint64)
+            self.up[1:], self.down[1:] = _FACTOR, pow(_FACTOR, -1, 1 << 64)
+            np.cumprod(self.up, out=self.up)
+            np.cumprod(self.down, out=self.down)
+        return self.up, self.down
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """A hash for each run of five words; letters A to Z count as lower case."""
-    tokens = (text or "").encode().lower().split()
-    h = np.fromiter(map(_hashes.__getitem__, tokens), np.uint64, len(tokens))
-    n = len(tokens) - SHINGLE + 1
-    if n < 1:
-        return np.empty(0, np.uint64)
-    total = np.zeros(n, np.uint64)
-    for i in range(SHINGLE):
-        total = _mixed(total + h[i : i + n], i)
-    return total
+_powers = _Powers()
 
 
-def run_seeds(s: np.ndarray) -> np.ndarray:
-    """For each run of ``EQUAL`` words its least seed, from the text's shingles.
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word; letters A to Z count as lower case."""
+    letters = np.frombuffer((text or "").encode().lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(_IS_GAP[letters], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _powers(len(letters) + 1)
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum((letters + np.uint64(1)) * up[: len(letters)], out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * down[starts])
 
-    It depends on the words of the run only, so equal runs have the same one wherever they stand.
-    """
-    seeds = _mixed(s[: max(0, len(s) - (SEED - SHINGLE))]) + s[SEED - SHINGLE :]
-    width = EQUAL - SEED + 1
-    return _slide(_mixed(seeds), width) if len(seeds) >= width else np.empty(0, np.uint64)
 
+def shingles(words: np.ndarray) -> np.ndarray:
+    """A hash for each run of five words."""
+    n = max(0, len(words) - SHINGLE + 1)
+    total = np.zeros(n, np.uint64)
+    for i in range(SHINGLE if n else 0):
+        total = _mixed(total + words[i : i + n], i)
+    return total
 
-def _run_ids(s: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A hash of the ``EQUAL`` words from each place on."""
-    ids = np.zeros(len(at), np.uint64)
-    for k in (*range(0, EQUAL - SHINGLE, SHINGLE), EQUAL - SHINGLE):
-        ids = _mixed(ids + s[at + k], k)
-    return ids
 
+def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The paragraphs of a text: their first words, and a row of keys for each.
 
-def _scan(docs: DataFrame, found: Callable[..., tuple[np.ndarray, ...]], columns: str, *inputs: str) -> DataFrame:
-    """Rows of ``doc_id`` and ``columns`` from the arrays that ``found`` makes of each text and ``inputs``."""
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
-    names = [c.split()[0] for c in schema.split(", ")]
+    The first key stands for the paragraph's exact words, the others are its MinHash bands. Where
+    a paragraph begins depends on the words around it only, so shared passages are cut alike
+    wherever they stand. Of equal ones close to each other, the first stands for all.
+    """
+    s = shingles(word_hashes(text))
+    inside = PARAGRAPH - SHINGLE + 1
+    if len(s) < inside:
+        return np.empty(0, np.int64), np.empty((0, 1 + BANDS), np.int64)
+    starts = s[: len(s) - inside + 1]
+    least = _least(starts, APART)
+    width = len(starts) - len(least) + 1
+    padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
+    # a place is picked if it is the least in any window that it lies in, that is, in the greatest
+    at = np.flatnonzero(starts == ~_least(~padded, width))
+    held = s[at[:, None] + np.arange(inside)]
+    keys = np.empty((len(at), 1 + BANDS), np.uint64)
+    keys[:, 0] = _mixed(held + np.arange(inside, dtype=np.uint64) * np.uint64(_FACTOR)).sum(1)
+    for band in range(BANDS):
+        key = np.full(len(at), band, np.uint64)
+        for row in range(BAND_ROWS):
+            key = _mixed(key + _mixed(held, 2 + band * BAND_ROWS + row).min(1), 1)
+        keys[:, 1 + band] = key
+    order = np.lexsort((at, keys[:, 0]))
+    again = np.zeros(len(at), bool)
+    again[1:] = (np.diff(keys[order, 0]) == 0) & (np.diff(at[order] // APART) == 0)
+    fresh = np.sort(order[~again])
+    return at[fresh], keys[fresh].view(np.int64)
+
+
+def _type(docs: DataFrame) -> str:
+    return docs.schema["doc_id"].dataType.simpleString()
+
+
+def signatures(docs: DataFrame) -> DataFrame:
+    """The paragraphs of all documents: ``doc_id``, ``at`` (first word) and ``keys``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [found(*x) for x in zip(*(batch[c].to_pylist() for c in ("text", *inputs)))]
-            which = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
+            found = [paragraphs(text) for text in batch["text"].to_pylist()]
+            which = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
             if len(which):
-                types = [batch["doc_id"].type if name == "component_id" else None for name in names[1:]]
-                values = [pa.array(np.concatenate(x), t) for x, t in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which)), *values], names)
+                at = np.concatenate([at for at, _ in found]).astype(np.int32)
+                keys = np.concatenate([keys for _, keys in found])
+                names = ["doc_id", "at", "content", *(f"band_{i}" for i in range(BANDS))]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which)), pa.array(at), *(pa.array(k) for k in keys.T)], names)
 
-    return docs.select("doc_id", "text", *inputs).mapInArrow(run, schema)
+    bands = "".join(f", band_{i} long" for i in range(BANDS))
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {_type(docs)}, at int, content long{bands}")
 
 
-def equal_runs(docs: DataFrame) -> DataFrame:
-    """Every run of ``EQUAL`` words or more that stands in several documents, to its true ends.
+def candidates(docs: DataFrame) -> DataFrame:
+    """Stretches of each document that may repeat what a document with a smaller id has.
 
-    Returns ``doc_id``, ``first_word``, ``end_word``, ``component_id`` (smallest ``doc_id`` with
-    the words) and ``home_first`` and ``home_end``, the run's ends in that document.
+    Every paragraph is joined with the first one of each key that it has, so a key's rows grow
+    with its paragraphs, not with their pairs. Paragraphs that are as far apart in both documents
+    make one stretch. Returns ``doc_id``, ``home`` (the other document), ``shift`` (words that the
+    stretch starts later than there), ``low`` and ``high`` (first and last paragraph), ``content``
+    (of the first paragraph) and ``links`` (pairs of contents that differ).
     """
-    seeds = stored(_scan(docs, lambda text: (np.unique(run_seeds(shingles(text))).view(np.int64),), "seed long"), "passage-seeds")
-    shared = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    wanted = seeds.join(shared, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
-
-    def places(text: str | None, seeds: list[int]) -> tuple[np.ndarray, ...]:
-        s = shingles(text)
-        at = np.flatnonzero(np.isin(run_seeds(s), np.array(seeds, np.int64).view(np.uint64)))
-        return at.astype(np.int32), _run_ids(s, at).view(np.int64)
-
-    runs = stored(_scan(docs.select("doc_id", "text").join(wanted, "doc_id"), places, "at int, id long", "seeds"), "passage-runs")
-    discard(seeds)
-    places_found = runs
-    homes = stored(runs.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("home"), F.max("doc_id").alias("last")).where("home.doc_id != last"), "passage-homes")
-    runs = runs.join(homes, "id").select("doc_id", "at", F.col("home.doc_id").alias("component_id"), F.col("home.at").alias("home"))
-
-    # runs that overlap or touch are one
-    before = Window.partitionBy("doc_id", "component_id").orderBy("at")
-    starts = F.coalesce(F.col("at") > F.lag("at").over(before) + EQUAL, F.lit(True)).cast("int")
-    joined = runs.withColumn("starts", starts).withColumn("run", F.sum("starts").over(before)).groupBy("doc_id", "component_id", "run")
-    ends = joined.agg(F.min(F.struct("at", "home")).alias("low"), F.max(F.struct("at", "home")).alias("high"))
-    ends = stored(ends.select(
-        "doc_id", F.col("low.at").alias("first_word"), (F.col("high.at") + EQUAL).alias("end_word"), "component_id",
-        F.col("low.home").alias("home_first"), (F.col("high.home") + EQUAL).alias("home_end"),
-    ), "equal-runs")
-    discard(places_found)
-    return ends
-
-
-def _beyond(tokens: list[bytes], edge: int) -> bytes:
-    """Four bytes for each word from ``edge`` on, or, if it is ``~place``, for each before ``place``, backwards."""
-    near = tokens[edge : edge + AROUND] if edge >= 0 else tokens[max(0, ~edge - AROUND) : ~edge][::-1]
-    return np.fromiter(map(_hashes.__getitem__, near), np.uint64, len(near)).astype("<u4").tobytes()
+    signed = stored(signatures(docs), "paragraph-signatures")
+    keyed = signed.select("doc_id", "at", "content", F.explode(F.array("content", *(f"band_{i}" for i in range(BANDS)))).alias("key"))
+    firsts = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "at", "content")).alias("first"), F.max("doc_id").alias("last"))
+    firsts = stored(firsts.where("first.doc_id != last").select("key", "first"), "first-paragraphs")
+    met = keyed.join(firsts, "key").where("doc_id != first.doc_id")
+    link = F.when(F.col("content") != F.col("first.content"), F.struct(F.col("content").alias("a"), F.col("first.content").alias("b")))
+    stretches = met.groupBy("doc_id", F.col("first.doc_id").alias("home"), (F.col("at") - F.col("first.at")).alias("shift")).agg(
+        F.min("at").alias("low"), F.max("at").alias("high"), F.min_by("content", "at").alias("content"), F.collect_set(link).alias("links")
+    )
+    out = stored(stretches, "passage-candidates")
+    discard(signed)
+    discard(firsts)
+    return out
+
+
+def _pages(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """The needed pages (``home``, ``page``) of the documents, with four bytes for each word."""
+    wanted = needed.select("home", "page").distinct().groupBy(F.col("home").alias("doc_id")).agg(F.collect_list("page").alias("pages"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows, numbers, words = [], [], []
+            for i, (text, pages) in enumerate(zip(batch["text"].to_pylist(), batch["pages"].to_pylist())):
+                hashes = word_hashes(text).astype("<u4").tobytes()
+                rows += [i] * len(pages)
+                numbers += pages
+                words += [hashes[4 * PAGE * p : 4 * PAGE * (p + 1)] for p in pages]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), pa.array(words, pa.binary())], ["home", "page", "words"])
+
+    found = docs.join(wanted, "doc_id").select("doc_id", "text", "pages").mapInArrow(run, f"home {_type(docs)}, page int, words binary")
+    return found.dropDuplicates(["home", "page"])
 
 
 def _continued(ours: bytes, theirs: bytes, equal: int, n: int, m: int) -> tuple[int, int, int]:
@@ -161,23 +206,107 @@ def _continued(ours: bytes, theirs: bytes, equal: int, n: int, m: int) -> tuple[
         else:
             return best
         b //= 4
-        length = SHINGLE
-        while ours[4 * (a + length) : 4 * (a + length + 1)] == theirs[4 * (b + length) : 4 * (b + length + 1)] != b"":
-            length += 1
+        length = _equal_words(ours[4 * a :], theirs[4 * b :])
         equal += length - (SHINGLE - 1) * (a > i or b > j)
         i, j = a + length, b + length
         if equal >= SIMILARITY * (n + i + m + j - 2 * (SHINGLE - 1) - equal):
             best = equal, n + i, m + j
 
 
-def near_run(tokens: list[bytes], first: int, end: int, before: bytes, after: bytes) -> tuple[int, int]:
-    """Widen a run of equal words to the whole near copy, given the other document's words around it."""
-    size = equal, n, m = end - first - SHINGLE + 1, end - first, end - first
-    left, right = _beyond(tokens, ~first), _beyond(tokens, end)
-    equal, n, m = _continued(right, after, *size)
-    end += n - size[1]
-    _, wider, _ = _continued(left, before, equal, n, m)
-    return first - (wider - n), end
+def _equal_words(ours: bytes, theirs: bytes) -> int:
+    """How many words both begin with."""
+    n = min(len(ours), len(theirs)) // 4
+    differ = np.flatnonzero(np.frombuffer(ours, "<u4", n) != np.frombuffer(theirs, "<u4", n))
+    return int(differ[0]) if len(differ) else n
+
+
+def near_copies(ours: np.ndarray, theirs: np.ndarray, offset: int, low: int, high: int) -> list[tuple[int, int, int, int]]:
+    """Passages of one text that another has too, word for word or nearly so.
+
+    ``ours`` and ``theirs`` hold 32-bit word hashes. Word ``i`` here is compared with word
+    ``i - offset`` there; only passages with equal words between ``low`` and ``high`` count. Each
+    starts from equal words and reaches as far to both sides as its shingles have Jaccard
+    similarity 0.8 or more as a whole. Returns first and end word here and there.
+    """
+    start, end = max(0, offset), min(len(ours), len(theirs) + offset)
+    if end - start < SHINGLE:
+        return []
+    breaks = np.concatenate([[start - 1], start + np.flatnonzero(ours[start:end] != theirs[start - offset : end - offset]), [end]])
+    long = np.flatnonzero((np.diff(breaks) > SHINGLE) & (breaks[1:] > low) & (breaks[:-1] < high))
+    out: list[tuple[int, int, int, int]] = []
+    for first, last in zip((breaks[long] + 1).tolist(), breaks[long + 1].tolist()):
+        if out and last <= out[-1][1]:
+            continue
+        n = last - first
+        reach = len(theirs) + EDIT
+        after = _continued(ours[last : last + reach].tobytes(), theirs[last - offset :].tobytes(), n - SHINGLE + 1, n, n)
+        both = _continued(ours[max(0, first - reach) : first][::-1].tobytes(), theirs[: first - offset][::-1].tobytes(), *after)
+        left, other = both[1] - after[1], both[2] - after[2]
+        if both[1] >= PASSAGE:
+            out.append((first - left, first - left + both[1], first - offset - other, first - offset - other + both[2]))
+    return out
+
+
+def verified(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Compare candidates word by word, and give the passages to their true ends.
+
+    Returns ``doc_id``, ``first_word``, ``end_word``, ``home``, ``home_first``, ``home_end``,
+    ``content`` and ``links``. The other document's words come in pages, and only those around
+    the candidates are sent.
+    """
+    page = lambda word: F.floor(F.greatest(word, F.lit(0)) / PAGE).cast("int")
+    first, last = page(F.col("low") - F.col("shift") - AROUND), page(F.col("high") - F.col("shift") + PARAGRAPH + AROUND)
+    needed = found.select("doc_id", "home", F.explode(F.sequence(first, last)).alias("page")).distinct()
+    pages = stored(_pages(docs, needed), "passage-pages")
+    sent = needed.join(pages, ["home", "page"]).groupBy("doc_id").agg(F.collect_list(F.struct("home", "page", "words")).alias("pages"))
+    tried = found.groupBy("doc_id").agg(F.collect_list(F.struct("home", "shift", "low", "high", "content", "links")).alias("tried"))
+    kind = _type(docs)
+    schema = f"doc_id {kind}, first_word int, end_word int, home {kind}, home_first int, home_end int, content long, links array<struct<a:long,b:long>>"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 64):
+            rows = []
+            for i, (text, pages, tried) in enumerate(zip(*(batch[c].to_pylist() for c in ("text", "pages", "tried")))):
+                ours, held = word_hashes(text).astype("<u4"), defaultdict(dict)
+                for p in pages:
+                    held[p["home"]][p["page"]] = p["words"]
+                for t in tried:
+                    low = max(0, t["low"] - t["shift"] - AROUND) // PAGE
+                    high = max(0, t["high"] - t["shift"] + PARAGRAPH + AROUND) // PAGE
+                    theirs = np.frombuffer(b"".join(held[t["home"]].get(p, b"") for p in range(low, high + 1)), "<u4")
+                    for a, b, c, d in near_copies(ours, theirs, t["shift"] + low * PAGE, t["low"], t["high"] + PARAGRAPH):
+                        rows.append((i, a, b, t["home"], c + low * PAGE, d + low * PAGE, t["content"], t["links"]))
+            which, *columns = zip(*rows) if rows else [[]] * 8
+            id_type, number = batch["doc_id"].type, pa.int32()
+            types = [number, number, id_type, number, number, pa.int64(), pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))]
+            names = ["doc_id", "first_word", "end_word", "home", "home_first", "home_end", "content", "links"]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which, pa.int64())), *map(pa.array, columns, types)], names)
+
+    out = stored(docs.join(tried, "doc_id").join(sent, "doc_id").select("doc_id", "text", "pages", "tried").mapInArrow(run, schema), "shared-passages")
+    discard(pages)
+    return out
+
+
+def clustered(passages: DataFrame) -> DataFrame:
+    """Add ``component_id``: the smallest document that a passage leads to through near copies.
+
+    Equal paragraphs are one node, so only edited ones need links.
+    """
+    links = passages.select(F.explode("links").alias("link")).select("link.a", "link.b").distinct()
+    groups = connected_components(links)
+    heads = passages.select("content", "home").distinct().join(groups, F.col("content") == F.col("node"))
+    heads = heads.groupBy("component").agg(F.min("home").alias("least"))
+    least = groups.join(heads, "component").select(F.col("node").alias("content"), "least")
+    return passages.join(least, "content", "left").withColumn("component_id", F.least("home", "least")).drop("least", "links", "content")
+
+
+def shared_passages(docs: DataFrame) -> DataFrame:
+    """All passages that a document shares with one of a smaller id, with their ends in both."""
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    found = candidates(docs)
+    out = verified(docs, found)
+    discard(found)
+    return out
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -186,85 +315,61 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; null texts are empty, and rows without an id are
     left out. Returns one row for each run of repeated words in a document: ``doc_id``,
     ``first_word`` and ``end_word`` (exclusive, counted from 0), ``component_id`` (smallest
-    ``doc_id`` with the passage) and ``removed`` (false in that document, which keeps it).
-    Documents that share nothing do not appear. Rows with the same id count as one document.
-
-    Near copies share a run of equal words. From there both texts are compared onwards, so an
-    edited passage is found as a whole, with the edited words. No word of a document is both
-    removed and kept: what a document keeps for others ends where its own words are removed.
+    ``doc_id`` that the passage leads to through near copies) and ``removed`` (false where the
+    document keeps it for others). Documents that share nothing do not appear. Rows with the same
+    id count as one document. Very long texts are compared as a whole.
+
+    Texts are cut into paragraphs at places that their own words choose. Paragraphs that share a
+    MinHash band are compared word by word, and both texts are followed from there to where the
+    likeness ends. No word of a document is both removed and kept: what a document keeps for
+    others ends where its own words are removed.
     """
-    found = removed_and_homes(docs)
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct(*found.columns[1:])).alias("spans"))
-    kind = found.schema["doc_id"].dataType.simpleString()
+    found = clustered(shared_passages(docs))
+    removed = found.select("doc_id", "first_word", "end_word", "component_id", F.lit(True).alias("removed"))
+    # for each place where a kept passage starts, the longest one
+    kept = found.groupBy(F.col("home").alias("doc_id"), F.col("home_first").alias("first_word")).agg(F.max("home_end").alias("end_word"), F.min("component_id").alias("component_id"))
+    rows = removed.distinct().unionByName(kept.withColumn("removed", F.lit(False)))
+    spans = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*rows.columns[1:])).alias("spans"))
+    kind, names = _type(docs), rows.columns
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [(i, *span) for i, found in zip(batch["doc_id"].to_pylist(), batch["spans"].to_pylist()) for span in settled([tuple(s.values()) for s in found])]
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (batch["doc_id"].type, pa.int32(), pa.int32(), batch["doc_id"].type, pa.bool_()))], found_names)
+            out = [(i, *span) for i, found in enumerate(batch["spans"].to_pylist()) for span in settled([tuple(s.values()) for s in found])]
+            which, *columns = zip(*out) if out else [[]] * 5
+            types = [pa.int32(), pa.int32(), batch["doc_id"].type, pa.bool_()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which, pa.int64())), *map(pa.array, columns, types)], names)
 
-    found_names = found.columns
     return spans.mapInArrow(settle, f"doc_id {kind}, first_word int, end_word int, component_id {kind}, removed boolean")
 
 
 def settled(spans: list[tuple]) -> list[tuple]:
-    """Cut the removed words of a document out of the spans that it keeps.
+    """Join the spans of a document that overlap, and cut its removed words out of those it keeps.
 
     A span is its first and end word, its component and whether it is removed.
     """
-    removed = sorted(s for s in spans if s[3])
+    joined: dict[tuple, list[list[int]]] = defaultdict(list)
+    for first, end, component, gone in sorted(spans):
+        runs = joined[gone, component]
+        if runs and first <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([first, end])
+    removed = sorted((*run, component, True) for (gone, component), runs in joined.items() if gone for run in runs)
     out = list(removed)
-    for first, end, component, gone in spans:
-        if gone:
-            continue
-        for low, high, *_ in removed:
-            if low >= end:
-                break
-            if high > first:
-                if low > first:
-                    out.append((first, low, component, False))
-                first = high
-        if first < end:
-            out.append((first, end, component, False))
+    for (gone, component), runs in joined.items():
+        for first, end in [] if gone else runs:
+            for low, high, *_ in removed:
+                if low >= end:
+                    break
+                if high > first:
+                    if low > first:
+                        out.append((first, low, component, False))
+                    first = high
+            if first < end:
+                out.append((first, end, component, False))
     return out
 
 
-def removed_and_homes(docs: DataFrame) -> DataFrame:
-    """The rows of ``repeated_passages``, where kept spans may hold words that are removed."""
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    runs = equal_runs(docs)
-    kept = runs.where("doc_id = component_id").select("doc_id", "first_word", "end_word", "component_id", F.lit(False).alias("removed"))
-    runs = runs.where("doc_id != component_id").withColumn("before", F.expr("~home_first")).withColumnRenamed("home_end", "after")
-
-    edges = runs.select(F.col("component_id").alias("doc_id"), F.explode(F.array("before", "after")).alias("edge"))
-    edges = edges.groupBy("doc_id").agg(F.collect_set("edge").alias("edges"))
-
-    def around(text: str | None, edges: list[int]) -> tuple[np.ndarray, ...]:
-        tokens = (text or "").encode().lower().split()
-        return np.array(edges, np.int32), np.array([_beyond(tokens, e) for e in edges], object)
-
-    words = stored(_scan(docs.join(edges, "doc_id"), around, "edge int, words binary", "edges").dropDuplicates(["doc_id", "edge"]), "passage-edges")
-    for side in ("before", "after"):
-        runs = runs.join(words.select(F.col("doc_id").alias("component_id"), F.col("edge").alias(side), F.col("words").alias(f"{side}_words")), ["component_id", side])
-    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("component_id", "first_word", "end_word", "before_words", "after_words")).alias("runs"))
-
-    def widened(text: str | None, runs: list[dict]) -> tuple[np.ndarray, ...]:
-        tokens = (text or "").encode().lower().split()
-        wide = sorted((r["component_id"], *near_run(tokens, r["first_word"], r["end_word"], r["before_words"], r["after_words"])) for r in runs)
-        out: list[list] = []
-        for component, first, end in wide:
-            if out and out[-1][0] == component and first <= out[-1][2]:
-                out[-1][2] = max(out[-1][2], end)
-            else:
-                out.append([component, first, end])
-        ids, firsts, ends = zip(*out)
-        return np.array(firsts, np.int32), np.array(ends, np.int32), np.array(ids, object)
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = _scan(docs.join(runs, "doc_id"), widened, f"first_word int, end_word int, component_id {id_type}", "runs").distinct()
-    return found.withColumn("removed", F.lit(True)).unionByName(kept)
-
-
 def cut(text: str | None, runs: list[tuple[int, int]]) -> str | None:
     """Cut runs of words (first, end) out of a text, with the white space behind them."""
     if text is None:
@@ -283,7 +388,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     All rows and columns are returned; ``n_chars``, where it exists, is counted anew for the
     texts that change. Rows without an id stay as they are.
     """
-    found = stored(removed_and_homes(docs).where("removed").select("doc_id", "first_word", "end_word"), "repeated-passages")
+    found = shared_passages(docs).select("doc_id", "first_word", "end_word").distinct()
     runs = found.groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cut_runs"))
 
     @F.pandas_udf("string")
