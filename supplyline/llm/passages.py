@@ -288,9 +288,10 @@ def verified(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def clustered(passages: DataFrame) -> DataFrame:
-    """Add ``component_id``: the smallest document that a passage leads to through near copies.
+    """Add ``component_id``: the smallest document that a passage's first paragraph leads to.
 
-    Equal paragraphs are one node, so only edited ones need links.
+    It leads there through near copies of that paragraph in passages that were compared. Equal
+    paragraphs are one node, so only edited ones need links.
     """
     links = passages.select(F.explode("links").alias("link")).select("link.a", "link.b").distinct()
     groups = connected_components(links)
@@ -315,7 +316,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; null texts are empty, and rows without an id are
     left out. Returns one row for each run of repeated words in a document: ``doc_id``,
     ``first_word`` and ``end_word`` (exclusive, counted from 0), ``component_id`` (smallest
-    ``doc_id`` that the passage leads to through near copies) and ``removed`` (false where the
+    ``doc_id`` that the first paragraph leads to through near copies) and ``removed`` (false where the
     document keeps it for others). Documents that share nothing do not appear. Rows with the same
     id count as one document. Very long texts are compared as a whole.
 
