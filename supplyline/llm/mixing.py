@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Characters in a block. A source's documents fill its blocks one after the other.
+#: Least number of characters in a block. A source's documents fill its blocks one after the other.
 BLOCK_CHARS = 100_000
+#: Most slots in a mix. Larger corpora get larger blocks (100 TB about 100 MB each), so planning
+#: takes the same memory and time however large they are.
+SLOTS = 1_000_000
+#: Parts in which the documents of a source are numbered. Their order depends on it.
+PARTS = 65_536
 #: Slots of a source that are looked up together.
 CHUNK = 256
 #: Without given weights a source's weight is its size to this power, which favours small sources.
@@ -50,6 +55,21 @@ def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[st
     return turns
 
 
+def plan(sizes: Mapping[str, int], weights: Mapping[str, float], block_chars: int) -> tuple[int, dict[str, int], dict[str, float]]:
+    """The block size, and the number of blocks and the share of the mix of each source.
+
+    The mix is as long as the source needs that is largest for its weight. A source that could
+    not place all its blocks in that length gets the share which they need. That is less than
+    one block more than its weight asks for, or one block for a very small source.
+    """
+    total = sum(weights.values())
+    needed = max((n * total / weights[s] for s, n in sizes.items()), default=0)
+    block = max(block_chars, math.ceil(needed / SLOTS))
+    blocks = {s: -(-n // block) for s, n in sizes.items()}
+    slots = max(1.0, needed / block)
+    return block, blocks, {s: max(weights[s] / total, blocks[s] / slots) for s in sizes}
+
+
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Give every document its places in a mix of the sources by target weight.
 
@@ -64,14 +84,14 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars
     without a given weight gets the smallest given one. Without ``weights`` the sources' sizes
     decide (see ``TEMPER``).
 
-    Only one row for each source reaches the driver, which plans one number for each block.
-    A source's documents are numbered in many parts, so a very large one is no burden.
+    Only one row for each source reaches the driver, which plans one number for each block. There
+    are at most ``SLOTS`` of them and one for each source, as blocks grow with the corpus. A
+    source's documents are numbered in many parts, so a very large one is no burden.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_slot", "mix_pass", "mix_order")
     named = docs.select(F.struct("*").alias("doc"), F.coalesce("source", F.lit("")).alias("source"), (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("long").alias("size"), F.xxhash64("doc_id", "text").alias("spot"))
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    named = named.withColumn("part", F.pmod("spot", F.lit(parts)))
+    named = named.withColumn("part", F.pmod("spot", F.lit(PARTS)))
 
     # where each part of a source starts, from the sizes alone
     sizes = named.groupBy("source", "part").agg(F.sum("size").alias("size"))
@@ -83,20 +103,20 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars
         weights = {s: n**TEMPER for s, n in totals.items()}
     weights = {s: w for s, w in weights.items() if w > 0}
     least = min(weights.values(), default=1.0)
-    blocks = {s: -(-n // block_chars) for s, n in totals.items()}
-    turns = schedule({s: weights.get(s, least) for s in totals}, blocks)
+    block, blocks, shares = plan(totals, {s: weights.get(s, least) for s in totals}, block_chars)
+    turns = schedule(shares, blocks)
     counts = spark.createDataFrame([(s, blocks[s], len(t)) for s, t in turns.items()], "source string, blocks long, uses long")
     chunks = [(s, i // CHUNK, t[i : i + CHUNK]) for s, t in turns.items() for i in range(0, len(t), CHUNK)]
-    plan = spark.createDataFrame(chunks, "source string, chunk long, turns array<long>")
+    places = spark.createDataFrame(chunks, "source string, chunk long, turns array<long>")
 
     inside = Window.partitionBy("source", "part").orderBy("spot", F.col("doc.doc_id")).rowsBetween(Window.unboundedPreceding, -1)
     rows = named.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     rows = rows.join(firsts, ["source", "part"]).join(F.broadcast(counts), "source")
     start = F.col("first") + F.col("inside")
-    rows = rows.select("doc", "source", "blocks", "uses", F.floor(start / block_chars).alias("block"), (start % block_chars).alias("mix_order"))
+    rows = rows.select("doc", "source", "blocks", "uses", F.floor(start / block).alias("block"), (start % block).alias("mix_order"))
 
     passes = F.ceil((F.col("uses") - F.col("block")) / F.col("blocks"))
     rows = rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), passes - 1)))
     number = F.col("block") + F.col("mix_pass") * F.col("blocks")
-    rows = rows.withColumn("number", number).withColumn("chunk", F.floor(F.col("number") / CHUNK)).join(F.broadcast(plan), ["source", "chunk"])
+    rows = rows.withColumn("number", number).withColumn("chunk", F.floor(F.col("number") / CHUNK)).join(F.broadcast(places), ["source", "chunk"])
     return rows.select("doc.*", F.get("turns", (F.col("number") % CHUNK).cast("int")).alias("mix_slot"), "mix_pass", "mix_order")

@@ -167,6 +167,30 @@ def test_mix_uses_every_document(docs, texts):
     assert len({(r["doc_id"], r["mix_pass"]) for r in rows}) == len(rows) > len(texts)
 
 
+@pytest.mark.parametrize("weights", [None, {"hot": 0.01, "small": 0.98, "tiny": 0.01}])
+def test_a_mix_is_planned_in_bounded_size(monkeypatch, weights):
+    monkeypatch.setattr(mixing, "SLOTS", 5_000)
+    sizes = {"hot": 3 * 10**12, "small": 10**10, "tiny": 100}
+    weights = weights or {s: n**mixing.TEMPER for s, n in sizes.items()}
+    block, blocks, shares = mixing.plan(sizes, weights, 1000)
+    turns = mixing.schedule(shares, blocks)
+    slots = sum(map(len, turns.values()))
+    assert slots <= 5_000 + len(sizes)
+    for source, n in sizes.items():
+        assert blocks[source] * block >= n and len(turns[source]) >= blocks[source]
+        assert abs(len(turns[source]) - slots * weights[source] / sum(weights.values())) < 2
+
+
+def test_the_mix_does_not_depend_on_the_number_of_partitions(spark, docs):
+    places = lambda: sorted((r["doc_id"], r["mix_pass"], r["mix_slot"], r["mix_order"]) for r in mixing.mix(docs, block_chars=500).collect())
+    before, usual = places(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert places() == before
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_passages_shared_mid_line_are_cut_once(spark):
     rng = np.random.default_rng(3)
     some = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**6, n))
