@@ -11,8 +11,6 @@ from supplyline.llm.common import bound, words
 #: Words in a run, and words in the inner runs of which the least must lie at an edge.
 RUN = 6
 INNER = 2
-#: Anchors kept in a fingerprint: those with the least hashes.
-SKETCH = 64
 
 
 def anchors(text: Column) -> Column:
@@ -40,24 +38,30 @@ def anchors(text: Column) -> Column:
     return bound(words(text), chosen)
 
 
-def sketch(text: Column) -> Column:
-    """The least distinct anchor hashes of a text, in order; empty for a text without words."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors(text), lambda a: a["hash"]))), 1, SKETCH)
+def links(text: Column) -> Column:
+    """The distinct links of a text, in order; empty for a text without words.
 
+    A link stands for an anchor, the anchor behind it and the number of words from one to the
+    other. So texts have a link in common where the same anchors stand equally far apart, as in
+    any passage that both hold. The last anchor is a link of its own.
+    """
 
-def fingerprint(sketch: Column) -> Column:
-    """A sketch as text: 16 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    def linked(found: Column) -> Column:
+        behind = lambda i: F.get(found, i + 1)
+        return F.array_distinct(F.transform(found, lambda a, i: F.xxhash64(a["hash"], behind(i)["hash"], behind(i)["at"] - a["at"])))
 
+    return bound(anchors(text), linked)
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors of two sketches: 0 to 1, and 1 if both are empty."""
 
-    def share(least: Column) -> Column:
-        return F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.size(least)
+def fingerprint(links: Column) -> Column:
+    """The links of a text as one text: 16 hexadecimal digits for each."""
+    return F.array_join(F.transform(links, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0).otherwise(bound(both, share))
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of the links of two texts that both have: 0 to 1, and 1 if neither has any."""
+    every = F.size(F.array_union(a, b))
+    return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -90,14 +94,17 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     ``near_edited`` and ``near_next`` (likeness to the edited text and to the next document).
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(texts.withColumn("sketch", sketch(F.col("text"))), ["text", "sketch"])
+    rows = with_next(texts, ["text"])
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     rows = rows.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half)))
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "sketch", "next_sketch", sketch(F.col("edited")).alias("edited_sketch"))
+    rows = rows.select(
+        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        *(links(F.col(c)).alias(f"{c}_links") for c in ("text", "next_text", "edited")),
+    )
     return rows.select(
         "doc_id", "n_chars", "edited_sha256",
-        fingerprint(F.col("sketch")).alias("fingerprint"),
-        fingerprint(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        fingerprint(F.col("text_links")).alias("fingerprint"),
+        fingerprint(F.col("edited_links")).alias("edited_fingerprint"),
+        likeness(F.col("text_links"), F.col("edited_links")).alias("near_edited"),
+        likeness(F.col("text_links"), F.col("next_text_links")).alias("near_next"),
     )

@@ -127,6 +127,29 @@ def test_edited_texts_and_fingerprints(docs, texts):
     assert all(rows[i]["fingerprint"] == rows[i + len(TEXTS)]["fingerprint"] for i in range(6))
 
 
+def test_likeness_equals_a_comparison_of_all_links(docs):
+    rows = sorted(syncmers.compare_with_edited(docs).collect(), key=lambda r: r["doc_id"])
+    parts = lambda text: {text[i : i + 16] for i in range(0, len(text), 16)}
+    same = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    for row, after in zip(rows, rows[1:] + rows[:1]):
+        own = parts(row["fingerprint"])
+        assert row["near_edited"] == pytest.approx(same(own, parts(row["edited_fingerprint"])))
+        assert row["near_next"] == pytest.approx(same(own, parts(after["fingerprint"])))
+
+
+def test_links_are_anchors_at_equal_distances(spark):
+    rng = np.random.default_rng(6)
+    some = lambda n: [f"w{x}" for x in rng.integers(0, 10**6, n)]
+    shared = some(40)
+    texts = [[*some(9000), *shared, *some(700)], [*some(300), *shared, *some(12000)], some(9000)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "i int, text string")
+    found = {r["i"]: r for r in rows.select("i", syncmers.anchors(F.col("text")).alias("a"), syncmers.links(F.col("text")).alias("links")).collect()}
+    pairs = {i: {(x["hash"], y["hash"], y["at"] - x["at"]) for x, y in zip(r["a"], r["a"][1:])} for i, r in found.items()}
+    for a, b in ((0, 1), (0, 2), (1, 2)):
+        assert len(set(found[a]["links"]) & set(found[b]["links"])) == len(pairs[a] & pairs[b])
+    assert len(pairs[0] & pairs[1]) >= 8 and not pairs[0] & pairs[2]
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x", "https://m.example.net/en/1?q", "http://example.com/de/", "http://x.org/fr/a#b", "http://net", "none", None, "http://planet/"]
     rows = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
