@@ -137,10 +137,20 @@ def daily_by(blocklist: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _reason_buckets() -> Column:
+    return F.array_distinct(F.filter(F.transform("reasons", reason_bucket), lambda r: r.isNotNull()))
+
+
 def reason_facets(entries: DataFrame) -> DataFrame:
     """Each reason bucket with the number of rows having at least one element in it."""
-    buckets = F.array_distinct(F.filter(F.transform("reasons", reason_bucket), lambda r: r.isNotNull()))
-    return explode_present(entries, [], buckets, "reason").groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+    return explode_present(entries, [], _reason_buckets(), "reason").groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def weekly_reasons(blocklist: DataFrame) -> DataFrame:
+    """Dated entries per ISO week (by its Monday, UTC) and reason bucket."""
+    dated = blocklist.filter(F.col("blocked_at").isNotNull())
+    week = F.date_trunc("week", "blocked_at").cast("date").alias("week")
+    return explode_present(dated, [week], _reason_buckets(), "reason").groupBy("week", "reason").agg(F.count("*").alias("n"))
 
 
 def package_summary(blocklist: DataFrame) -> DataFrame:

@@ -211,6 +211,26 @@ def provenance_consistency(built: DataFrame, curated: DataFrame) -> DataFrame:
     )
 
 
+def build_backlog(public: DataFrame, curated: DataFrame, built: DataFrame) -> DataFrame:
+    """Per package, its mirrored versions that are newer than the newest one built from source.
+
+    Publish times come from ``public``; versions without one are left out. A package without
+    built versions has all its mirrored ones in the backlog. Latest versions come first.
+    """
+    dated = public_keyed(public).where("published_at IS NOT NULL")
+    carried = curated_provenance(curated, built).join(dated, VK)
+    version = F.struct("published_at", "version")
+    packages = carried.groupBy(*PK).agg(
+        F.max(F.when(F.col("provenance") == "built", version)).alias("built"),
+        F.collect_list(F.when(F.col("provenance") == "mirrored", version)).alias("mirrored"),
+    )
+    newest = F.col("built.published_at")
+    newer = F.filter("mirrored", lambda v: newest.isNull() | (v["published_at"] > newest))
+    versions = F.transform(F.sort_array(newer, asc=False), lambda v: v["version"])
+    backlog = packages.select(*PK, F.col("built.version").alias("newest_built"), versions.alias("versions"))
+    return backlog.where(F.size("versions") > 0).select(*PK, "newest_built", F.size("versions").cast("long").alias("n_backlog"), "versions")
+
+
 def maven_coordinates(*version_tables: DataFrame) -> DataFrame:
     """Every distinct Maven package name split into group id and artifact id."""
     names = None

@@ -38,6 +38,11 @@ def blocklist_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return bl.reason_facets(Tables(spark, data_dir).blocklist_cache)
 
 
+def blocklist_weekly_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries per ISO week and reason bucket, to see campaigns rise and fade."""
+    return bl.weekly_reasons(Tables(spark, data_dir).blocklist_cache)
+
+
 def package_block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per blocked package: entries, versions, whole-package flag, first and last block, sources."""
     return bl.package_summary(Tables(spark, data_dir).blocklist_cache)
@@ -126,6 +131,15 @@ SELECT reason, CAST(count(*) AS BIGINT) AS n FROM (
 ) GROUP BY reason
 """
 
+BLOCKLIST_WEEKLY_REASON_TREND_SQL = f"""
+WITH r AS (
+  SELECT row_number() OVER () AS rid, {utc_date('blocked_at')} AS day, reasons FROM blocklist_cache WHERE blocked_at IS NOT NULL
+), e AS (SELECT rid, day - CAST(isodow(day) - 1 AS INTEGER) AS week, unnest(reasons) AS reason FROM r)
+SELECT week, CASE WHEN regexp_full_match(reason, {MAL_ID}) THEN 'MAL-ID*' ELSE reason END AS reason,
+       CAST(count(DISTINCT rid) AS BIGINT) AS n
+FROM e WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 PACKAGE_BLOCK_SUMMARY_SQL = f"""
 SELECT ecosystem, pkg AS package_name, CAST(count(*) AS BIGINT) AS n_entries,
        CAST(count(DISTINCT version) FILTER (WHERE version <> '') AS BIGINT) AS n_versions,

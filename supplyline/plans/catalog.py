@@ -13,6 +13,7 @@ JOBS = {
     "blocklist_search": bj.blocklist_search,
     "blocklist_histogram": bj.blocklist_histogram,
     "blocklist_reasons": bj.blocklist_reasons,
+    "blocklist_weekly_reason_trend": bj.blocklist_weekly_reason_trend,
     "package_block_summary": bj.package_block_summary,
     "blocked_package_ranking": bj.blocked_package_ranking,
     "daily_histogram_by_source": bj.daily_histogram_by_source,
@@ -30,6 +31,7 @@ JOBS = {
     "curated_lag": vj.curated_lag,
     "version_age_percentiles": vj.version_age_percentiles,
     "provenance_consistency": vj.provenance_consistency,
+    "curated_build_backlog": vj.curated_build_backlog,
     "maven_coordinates": vj.maven_coordinates,
     "comparison_report": vj.comparison_report,
     "malware_badges": vj.malware_badges,
@@ -49,6 +51,7 @@ JOBS = {
     "stale_cache_entries": fj.stale_cache_entries,
     "feed_completeness": fj.feed_completeness,
     "feed_page_quarantine": fj.feed_page_quarantine,
+    "lookup_quarantine": fj.lookup_quarantine,
     # registry documents
     "npm_versions": rj.npm_versions,
     "pypi_versions": rj.pypi_versions,
@@ -61,6 +64,7 @@ JOBS = {
     "install_script_blocked": rj.install_script_blocked,
     "npm_latest_blocked": rj.npm_latest_blocked,
     "registry_doc_quarantine": rj.registry_doc_quarantine,
+    "registry_refresh": rj.registry_refresh,
     # manifests
     "package_json_deps": dj.package_json_deps,
     "package_lock_deps": dj.package_lock_deps,
@@ -76,6 +80,7 @@ JOBS = {
     "approx_dependency_heavy_hitters": dj.approx_dependency_heavy_hitters,
     "uncovered_dependency_ranking": dj.uncovered_dependency_ranking,
     "pinned_versions_unknown": dj.pinned_versions_unknown,
+    "dependency_version_drift": dj.dependency_version_drift,
     "manifest_malware_exposure": dj.manifest_malware_exposure,
     "manifest_exposure_summary": dj.manifest_exposure_summary,
     "npm_range_resolution": dj.npm_range_resolution,

@@ -99,6 +99,12 @@ def pinned_versions_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     return dp.pinned_unknown(mf.dependencies(_parsed(t)), t.public_versions)
 
 
+def dependency_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package, the pinned versions in use and how far the oldest trails the newest release."""
+    t = Tables(spark, data_dir)
+    return dp.version_drift(mf.dependencies(_parsed(t)), t.public_versions)
+
+
 def manifest_malware_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dependencies that pin a blocklisted version or name a wholly blocked package."""
     t = Tables(spark, data_dir)

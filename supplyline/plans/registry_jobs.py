@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyline.functions.names import MAVEN
+from supplyline.operators import refresh
 from supplyline.operators.matching import flag
 from supplyline.plans.common import Tables
 from supplyline.plans.sql_parts import iso_ts
+from supplyline.session import fresh_dir
 from supplyline.sources import registry_docs as rd
+from supplyline.store import Store, written
 
 VK = ["ecosystem", "package_name", "version"]
 
@@ -111,6 +114,31 @@ def npm_latest_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_registries(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Refresh the version lists kept in the folder ``store`` from the landed documents.
+
+    The first run starts from ``public_versions`` and ``curated_versions``, each later one from
+    what the last has left. Beside the new ``versions`` lie ``quarantine`` (unreadable documents
+    with the reason) and ``report`` (versions added and withdrawn per registry).
+    """
+    t, place = Tables(spark, data_dir), Store(spark, store)
+    before, folder = place.current(), place.new_folder()
+    stored = refresh.version_list(t.public_versions, t.curated_versions)
+    if before:
+        stored = spark.read.schema(stored.schema).parquet(f"{before}/versions")
+    landed = refresh.version_list(*_doc_public_curated(t.registry_docs))
+    versions = written(refresh.refreshed(stored, landed), f"{folder}/versions")
+    registry_doc_quarantine(spark, data_dir).write.parquet(f"{folder}/quarantine")
+    refresh.changes(stored, versions).write.parquet(f"{folder}/report")
+    place.switch(folder)
+    return versions
+
+
+def registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored version lists of both registries after one refresh, in a new store."""
+    return refresh_registries(spark, data_dir, fresh_dir(spark, "registry-refresh"))
+
+
 # --- Reference SQL (DuckDB) for tests -----------------------------------------------------
 
 

@@ -53,6 +53,12 @@ def version_age_percentiles(spark: SparkSession, data_dir: str, as_of=vs.DEFAULT
     return vs.age_percentiles(Tables(spark, data_dir).public_versions, as_of)
 
 
+def curated_build_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package, the mirrored versions newer than the newest built one, to plan rebuilds."""
+    t = Tables(spark, data_dir)
+    return vs.build_backlog(t.public_versions, t.curated_versions, t.built_versions)
+
+
 def provenance_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Built records the registry does not carry, and versions recorded as built twice."""
     t = Tables(spark, data_dir)
@@ -195,6 +201,24 @@ FROM b LEFT JOIN c ON b.ecosystem = c.ecosystem AND b.package_name = c.package_n
 WHERE c.version IS NULL OR b.copies > 1
 """
 
+CURATED_BUILD_BACKLOG_SQL = f"""
+WITH p AS (SELECT ecosystem, {pkg_key()} AS package_name, version, min(published_at) AS published FROM public_versions GROUP BY ALL),
+b AS (SELECT DISTINCT ecosystem, {pkg_key()} AS package_name, version FROM built_versions),
+c AS (SELECT DISTINCT ecosystem, {pkg_key()} AS package_name, version FROM curated_versions),
+v AS (
+  SELECT c.*, p.published, b.version IS NOT NULL AS built
+  FROM c JOIN p USING (ecosystem, package_name, version) LEFT JOIN b USING (ecosystem, package_name, version)
+  WHERE p.published IS NOT NULL
+), n AS (
+  SELECT * FROM v WHERE built QUALIFY row_number() OVER (PARTITION BY ecosystem, package_name ORDER BY published DESC, version DESC) = 1
+)
+SELECT v.ecosystem, v.package_name, n.version AS newest_built, CAST(count(*) AS BIGINT) AS n_backlog,
+       list(v.version ORDER BY v.published DESC, v.version DESC) AS versions
+FROM v LEFT JOIN n USING (ecosystem, package_name)
+WHERE NOT v.built AND (n.published IS NULL OR v.published > n.published)
+GROUP BY v.ecosystem, v.package_name, n.version
+"""
+
 MAVEN_COORDINATES_SQL = """
 SELECT package_name,
        CASE WHEN strpos(package_name, ':') > 0 THEN split_part(package_name, ':', 1) END AS group_id,

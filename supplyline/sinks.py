@@ -6,11 +6,14 @@ task; ``sort_by`` keeps the part files in a stated order when the order matters.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplyline.functions.text import tsv_escape
+from supplyline.operators.blocklist import search
 from supplyline.operators.sync import with_block_month
 from supplyline.schemas import BLOCKLIST, ENTRY_COLUMNS
 
@@ -33,10 +36,19 @@ def write_blocklist(entries: DataFrame, path: str, mode: str = "errorifexists")
     )
 
 
-def read_blocklist(spark, path: str) -> DataFrame:
-    """Read a table written by :func:`write_blocklist` (partition column dropped)."""
+def read_blocklist(spark, path: str, since: _dt.date | str | None = None, until: _dt.date | str | None = None) -> DataFrame:
+    """Read a table written by :func:`write_blocklist` (partition column dropped).
+
+    ``since`` and ``until`` bound the UTC date of ``blocked_at``, both inclusive. Only the months
+    between them are read; with either of them, undated entries are left out.
+    """
     schema = T.StructType(BLOCKLIST.fields + [T.StructField("blocked_month", T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*ENTRY_COLUMNS)
+    entries = spark.read.schema(schema).parquet(path)
+    if since is not None:
+        entries = entries.where(F.col("blocked_month") >= str(since)[:7])
+    if until is not None:
+        entries = entries.where(F.col("blocked_month") <= str(until)[:7])
+    return search(entries, since=since, until=until).select(*ENTRY_COLUMNS)
 
 
 def tsv_lines(df: DataFrame, columns: list[str]) -> Column:

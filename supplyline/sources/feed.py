@@ -66,6 +66,12 @@ def quarantine(pages: DataFrame) -> DataFrame:
     return pages.filter(~F.col("valid")).select("ecosystem", "page_no", "fetched_at", "attempts", "body")
 
 
+def page_log(pages: DataFrame) -> DataFrame:
+    """Every current page with its validity, and the body of the invalid ones."""
+    body = F.when(~F.col("valid"), F.col("body")).alias("body")
+    return pages.select("ecosystem", "page_no", "fetched_at", "attempts", "valid", body)
+
+
 def ecosystem_completeness(pages: DataFrame) -> DataFrame:
     """Per ecosystem: page count, invalid page count and whether its feed is complete."""
     return pages.groupBy("ecosystem").agg(
