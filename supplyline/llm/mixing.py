@@ -95,8 +95,12 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars
 
     # where each part of a source starts, from the sizes alone
     sizes = named.groupBy("source", "part").agg(F.sum("size").alias("size"))
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select("source", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    # from the sums of 256 parts each, so that no task gets all parts of a large source
+    sizes = sizes.withColumn("group", F.floor(F.col("part") / 256))
+    sum_before = lambda keys, at: F.coalesce(F.sum("size").over(Window.partitionBy(*keys).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    groups = sizes.groupBy("source", "group").agg(F.sum("size").alias("size")).select("source", "group", sum_before(["source"], "group").alias("start"))
+    firsts = sizes.select("source", "group", "part", sum_before(["source", "group"], "part").alias("inner")).join(groups, ["source", "group"])
+    firsts = firsts.select("source", "part", (F.col("start") + F.col("inner")).alias("first"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
     totals = {r["source"]: r["size"] for r in totals}
     if weights is None:

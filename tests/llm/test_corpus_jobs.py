@@ -204,6 +204,12 @@ def test_a_mix_is_planned_in_bounded_size(monkeypatch, weights):
         assert abs(len(turns[source]) - slots * weights[source] / sum(weights.values())) < 2
 
 
+def test_documents_fill_the_blocks_of_a_source_without_gaps(docs, texts):
+    rows = [r for r in mixing.mix(docs.withColumn("source", F.lit("one")), block_chars=500).collect() if r["mix_pass"] == 0]
+    starts = sorted((r["mix_slot"] * 500 + r["mix_order"], len(texts[r["doc_id"]]) + 1) for r in rows)
+    assert starts[0][0] == 0 and all(a + size == b for (a, size), (b, _) in zip(starts, starts[1:]))
+
+
 def test_the_mix_does_not_depend_on_the_number_of_partitions(spark, docs):
     places = lambda: sorted((r["doc_id"], r["mix_pass"], r["mix_slot"], r["mix_order"]) for r in mixing.mix(docs, block_chars=500).collect())
     before, usual = places(), spark.conf.get("spark.sql.shuffle.partitions")
