@@ -55,3 +55,10 @@ def test_feed_parsed_once_for_entries_and_completeness(spark, sf001):
         final = plan(df).split("== Initial Plan ==")[0]
         assert final.count("Generate ") == 1
         assert "ReusedExchange" in final
+
+
+def test_item_texts_are_made_once_and_not_per_request(spark, sf001):
+    from supplyline.plans import feed_jobs
+
+    text = plan(feed_jobs.malware_check_json(spark, sf001))
+    assert text.index("Join") < text.index("Exchange hashpartitioning(page_no") < text.index("StructsToJson")
