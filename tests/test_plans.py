@@ -62,3 +62,11 @@ def test_item_texts_are_made_once_and_not_per_request(spark, sf001):
 
     text = plan(feed_jobs.malware_check_json(spark, sf001))
     assert text.index("Join") < text.index("Exchange hashpartitioning(page_no") < text.index("StructsToJson")
+
+
+def test_report_cells_are_made_once_and_not_per_request(spark, sf001):
+    from supplyline.plans import feed_jobs
+
+    text = plan(feed_jobs.malware_check_table(spark, sf001))
+    assert text.index("Join") < text.index("Exchange hashpartitioning(line_no")
+    assert "MALWARE_SCOPE_" not in text  # stored with the numbered rows
