@@ -73,15 +73,19 @@ class ByteLevelEncoder:
 
     def learn(self, pieces: list[str]) -> None:
         """Encode new pieces, many at a time; those that can't stand alone are remembered as None."""
-        loose = {p for p in pieces if p != p.strip() or not p or any(s in p for s in self.special)}
+        loose = {p for p in pieces if p != p.strip() or not p}
+        together = " ".join(pieces)
+        for mark in self.special:
+            if mark in together:
+                loose.update(p for p in pieces if mark in p)
         self.known.update(dict.fromkeys(loose))
         # a comma or full stop behind plain letters is a token of its own
-        marked = {p for p in pieces if p[-1:] in self.marks and p.isascii() and p[:-1].isalpha()}
+        marked = {p for p in pieces if p.endswith(tuple(self.marks)) and p.isascii() and p[:-1].isalpha()}
         new = list({p[:-1] if p in marked else p for p in pieces} - loose - self.known.keys())
         for i in range(0, len(new), TOGETHER):
             part = new[i : i + TOGETHER]
             ids = self.ids(" " + " ".join(part))
-            ends = [*np.flatnonzero(self.opens[ids]) * self.dtype.itemsize, ids.nbytes]
+            ends = [*(np.flatnonzero(self.opens[ids]) * self.dtype.itemsize).tolist(), ids.nbytes]
             data = ids.tobytes()
             self.known.update(zip(part, (data[i:j] for i, j in zip(ends, ends[1:]))))
         self.known.update((p, self.known[p[:-1]] + self.marks[p[-1]]) for p in marked)
