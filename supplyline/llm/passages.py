@@ -20,9 +20,12 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: The least number of words in a repeated passage.
 PASSAGE = 20
-#: Words in a paragraph. One starts at the least shingle of every ``APART`` in a row, so an equal
-#: run of ``PARAGRAPH + APART - 1`` words always holds an equal paragraph.
+#: Words in a paragraph. One starts at the least shingle of every ``CLOSE`` in a row, so an equal
+#: run of ``PASSAGE`` words always holds an equal paragraph. A near copy has such a run too: with
+#: fewer equal words in a row, its shingles can't reach similarity 0.8.
 PARAGRAPH = 12
+CLOSE = PASSAGE - PARAGRAPH + 1
+#: Paragraphs at the least shingle of every ``APART`` in a row have MinHash bands as well.
 APART = 24
 #: MinHash bands of a paragraph, and the signature values in each. Paragraphs with similarity 0.8
 #: share one of them in 87 of 100 cases, and a passage holds several paragraphs.
@@ -95,36 +98,69 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return total
 
 
-def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The paragraphs of a text: their first words, and a row of keys for each.
+def _picked(x: np.ndarray, width: int) -> np.ndarray:
+    """Which values are the least in any window of ``width`` values that they lie in."""
+    least = _least(x, width)
+    width = len(x) - len(least) + 1
+    padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
+    return x == ~_least(~padded, width)
+
+
+def _ends(at: np.ndarray, keys: np.ndarray, near: int) -> np.ndarray:
+    """Which places to keep, in order: of equal keys within ``near`` words, the first and the last."""
+    order = np.lexsort((at, keys))
+    again = np.zeros(len(at) + 1, bool)
+    again[1:-1] = (np.diff(keys[order]) == 0) & (np.diff(at[order] // near) == 0)
+    return np.sort(order[~(again[:-1] & again[1:])])
+
+
+def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The paragraphs of a text: their first words, a row of keys for each, and which have bands.
 
     The first key stands for the paragraph's exact words, the others are its MinHash bands. Where
     a paragraph begins depends on the words around it only, so shared passages are cut alike
-    wherever they stand. Of equal ones close to each other, the first stands for all.
+    wherever they stand. Of equal ones close to each other, the first and the last stand for all.
     """
     s = shingles(word_hashes(text))
     inside = PARAGRAPH - SHINGLE + 1
     if len(s) < inside:
-        return np.empty(0, np.int64), np.empty((0, 1 + BANDS), np.int64)
+        return np.empty(0, np.int64), np.empty((0, 1 + BANDS), np.int64), np.empty(0, bool)
     starts = s[: len(s) - inside + 1]
-    least = _least(starts, APART)
-    width = len(starts) - len(least) + 1
-    padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    # a place is picked if it is the least in any window that it lies in, that is, in the greatest
-    at = np.flatnonzero(starts == ~_least(~padded, width))
-    held = s[at[:, None] + np.arange(inside)]
-    keys = np.empty((len(at), 1 + BANDS), np.uint64)
-    keys[:, 0] = _mixed(held + np.arange(inside, dtype=np.uint64) * np.uint64(_FACTOR)).sum(1)
+    at = np.flatnonzero(_picked(starts, CLOSE))
+    content = np.zeros(len(at), np.uint64)
+    for i in range(inside):
+        content += _mixed(s[at + i] + np.uint64(i * _FACTOR % (1 << 64)))
+    kept = _ends(at, content, APART)
+    at, banded = at[kept], _picked(starts, APART)[at[kept]]
+    keys = np.zeros((len(at), 1 + BANDS), np.uint64)
+    keys[:, 0] = content[kept]
+    held = s[at[banded][:, None] + np.arange(inside)]
     for band in range(BANDS):
-        key = np.full(len(at), band, np.uint64)
+        key = np.full(len(held), band, np.uint64)
         for row in range(BAND_ROWS):
             key = _mixed(key + _mixed(held, 2 + band * BAND_ROWS + row).min(1), 1)
-        keys[:, 1 + band] = key
-    order = np.lexsort((at, keys[:, 0]))
-    again = np.zeros(len(at), bool)
-    again[1:] = (np.diff(keys[order, 0]) == 0) & (np.diff(at[order] // APART) == 0)
-    fresh = np.sort(order[~again])
-    return at[fresh], keys[fresh].view(np.int64)
+        keys[banded, 1 + band] = key
+    return at, keys.view(np.int64), banded
+
+
+def runs(text: str | None, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of ``PASSAGE`` words that hold a paragraph which starts at ``at``, or an equal one near it.
+
+    Returns their first words, a key for each, and the number of the paragraph.
+    """
+    s = shingles(word_hashes(text))
+    if len(s) <= PASSAGE - SHINGLE:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    near = at[:, None] + np.arange(APART)
+    which, _ = alike = np.nonzero(s.take(near, mode="clip") == s.take(at, mode="clip")[:, None])
+    starts, first_of = np.unique(near[alike], return_index=True)
+    first = np.unique(starts[:, None] - np.arange(CLOSE))
+    first = first[(first >= 0) & (first < len(s) - (PASSAGE - SHINGLE))]
+    keys = np.zeros(len(first), np.uint64)
+    for i in [*range(0, PASSAGE - SHINGLE, SHINGLE), PASSAGE - SHINGLE]:
+        keys = _mixed(keys + s[first + i], i)
+    kept = _ends(first, keys, PASSAGE)
+    return first[kept], keys[kept].view(np.int64), which[first_of][np.searchsorted(starts, first[kept])]
 
 
 def _type(docs: DataFrame) -> str:
@@ -132,43 +168,93 @@ def _type(docs: DataFrame) -> str:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """The paragraphs of all documents: ``doc_id``, ``at`` (first word) and ``keys``."""
+    """The paragraphs of all documents: ``doc_id``, ``at`` (first word), ``content`` and the bands.
+
+    Bands are null where a paragraph has none.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [paragraphs(text) for text in batch["text"].to_pylist()]
-            which = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
+            which = np.repeat(np.arange(len(found)), [len(at) for at, *_ in found])
             if len(which):
-                at = np.concatenate([at for at, _ in found]).astype(np.int32)
-                keys = np.concatenate([keys for _, keys in found])
+                at, keys, banded = (np.concatenate(column) for column in zip(*found))
                 names = ["doc_id", "at", "content", *(f"band_{i}" for i in range(BANDS))]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which)), pa.array(at), *(pa.array(k) for k in keys.T)], names)
+                bands = [pa.array(keys[:, 1 + i], mask=~banded) for i in range(BANDS)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which)), pa.array(at.astype(np.int32)), pa.array(keys[:, 0]), *bands], names)
 
     bands = "".join(f", band_{i} long" for i in range(BANDS))
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {_type(docs)}, at int, content long{bands}")
 
 
+def _followed(at: np.ndarray, home: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From where to where the words around each paragraph are known to equal those of its home."""
+    split = np.flatnonzero((np.diff(at) > PARAGRAPH) | (home[1:] != home[:-1]) | (np.diff(at - there) != 0)) + 1
+    starts, ends = np.append(0, split), np.append(split, len(at))
+    return np.repeat(at[starts], ends - starts), np.repeat(at[ends - 1] + PARAGRAPH, ends - starts)
+
+
+def _runs(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The runs of ``PASSAGE`` words that hold one of the paragraphs in ``places``, with their keys.
+
+    Runs that are known to stand in the first document with the paragraph are left out.
+    """
+    columns = ["at", "content", "banded", F.col("first.doc_id").alias("home"), F.col("first.at").alias("there")]
+    places = places.select("doc_id", F.struct(*columns).alias("place")).groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for i, text in enumerate(batch["text"]):
+                places, doc_id = batch["places"][i].values, batch["doc_id"][i]
+                at, home, there = (places.field(c).to_numpy(zero_copy_only=False) for c in ("at", "home", "there"))
+                first, keys, which = runs(text.as_py(), at)
+                low, high = _followed(at, home, there)
+                new = (home[which] == doc_id.as_py()) | (first < low[which]) | (first + PASSAGE > high[which])
+                held = places.take(pa.array(which[new]))
+                columns = [pa.repeat(doc_id, len(held)), pa.array(first[new].astype(np.int32)), held.field("content"), held.field("banded"), pa.array(keys[new])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "content", "banded", "key"])
+
+    return docs.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(run, f"doc_id {_type(docs)}, at int, content long, banded boolean, key long")
+
+
+def _met(keyed: DataFrame, name: str) -> DataFrame:
+    """The rows whose ``key`` several documents have, each with the ``first`` of its key's ``rows``."""
+    firsts = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "at", "content")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
+    firsts = stored(firsts.where("first.doc_id != last").drop("last"), f"first-{name}")
+    out = stored(keyed.join(firsts, "key"), name)
+    discard(firsts)
+    return out
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """Stretches of each document that may repeat what a document with a smaller id has.
 
     Every paragraph is joined with the first one of each key that it has, so a key's rows grow
-    with its paragraphs, not with their pairs. Paragraphs that are as far apart in both documents
-    make one stretch. Returns ``doc_id``, ``home`` (the other document), ``shift`` (words that the
-    stretch starts later than there), ``low`` and ``high`` (first and last paragraph), ``content``
-    (of the first paragraph) and ``links`` (pairs of contents that differ).
+    with its paragraphs, not with their pairs. Where more than two paragraphs are equal, the first
+    may go on otherwise than a later one does. There, each run of ``PASSAGE`` words is joined with
+    the first equal one, so no run is lost that any earlier document has. Matches that are as far
+    apart in both documents make one stretch. Returns ``doc_id``, ``home`` (the other document),
+    ``shift`` (words that the stretch starts later than there), ``low`` and ``high`` (first and
+    last match), ``content`` (of the first paragraph, one with bands if there is any) and ``links``
+    (pairs of contents that differ).
     """
     signed = stored(signatures(docs), "paragraph-signatures")
-    keyed = signed.select("doc_id", "at", "content", F.explode(F.array("content", *(f"band_{i}" for i in range(BANDS)))).alias("key"))
-    firsts = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "at", "content")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = stored(firsts.where("first.doc_id != last").select("key", "first"), "first-paragraphs")
-    met = keyed.join(firsts, "key").where("doc_id != first.doc_id")
+    keys = F.explode(F.array("content", *(f"band_{i}" for i in range(BANDS)))).alias("key")
+    keyed = signed.select("doc_id", "at", "content", F.col("band_0").isNotNull().alias("banded"), keys).where("key IS NOT NULL")
+    # exact words are a key themselves, so those rows need no other column for them
+    near = _met(keyed.withColumn("content", F.expr("nullif(content, key)")), "paragraphs")
+    discard(signed)
+    exact = near.where("content IS NULL AND rows > 2").withColumn("content", F.col("key"))
+    equal = _met(_runs(docs, exact), "runs")
     link = F.when(F.col("content") != F.col("first.content"), F.struct(F.col("content").alias("a"), F.col("first.content").alias("b")))
-    stretches = met.groupBy("doc_id", F.col("first.doc_id").alias("home"), (F.col("at") - F.col("first.at")).alias("shift")).agg(
-        F.min("at").alias("low"), F.max("at").alias("high"), F.min_by("content", "at").alias("content"), F.collect_set(link).alias("links")
+    columns = ["doc_id", "at", "banded", "first", F.coalesce("content", "key").alias("content")]
+    met = near.select(*columns, link.alias("link")).unionByName(equal.select(*columns, F.when(F.lit(False), link).alias("link")))
+    stretches = met.where("doc_id != first.doc_id").groupBy("doc_id", F.col("first.doc_id").alias("home"), (F.col("at") - F.col("first.at")).alias("shift")).agg(
+        F.min("at").alias("low"), F.max("at").alias("high"), F.min_by("content", F.struct(~F.col("banded"), "at")).alias("content"), F.collect_set("link").alias("links")
     )
     out = stored(stretches, "passage-candidates")
-    discard(signed)
-    discard(firsts)
+    discard(near)
+    discard(equal)
     return out
 
 
@@ -234,8 +320,10 @@ def near_copies(ours: np.ndarray, theirs: np.ndarray, offset: int, low: int, hig
     breaks = np.concatenate([[start - 1], start + np.flatnonzero(ours[start:end] != theirs[start - offset : end - offset]), [end]])
     long = np.flatnonzero((np.diff(breaks) > SHINGLE) & (breaks[1:] > low) & (breaks[:-1] < high))
     out: list[tuple[int, int, int, int]] = []
-    for first, last in zip((breaks[long] + 1).tolist(), breaks[long + 1].tolist()):
-        if out and last <= out[-1][1]:
+    found = zip((breaks[long] + 1).tolist(), breaks[long + 1].tolist())
+    # the longest run first: it carries a passage over more edits than a short one does
+    for first, last in sorted(found, key=lambda run: run[0] - run[1]):
+        if any(a <= first and last <= b for a, b, *_ in out):
             continue
         n = last - first
         reach = len(theirs) + EDIT
