@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from array import array
+import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,32 +16,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from supplyline.llm.common import stored
 
-#: Encoded pieces of text that a Python worker remembers.
+#: Encoded words that a Python worker remembers.
 REMEMBERED = 800_000
-#: Texts that are encoded at a time.
-SLICE = 512
+#: Bytes of text that are encoded at a time, or more where a single text is longer.
+SLICE = 8 << 20
 #: Pieces that are encoded as one text.
 TOGETHER = 256
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
+#: Pieces of text in these characters are cut into words here, as the library's splitter is slower.
+COMMON = re.compile(r"[ \n!-~À-ÖØ-öø-ɏ]*")
+#: The rule by which byte-level tokenizers cut a text, for the letters and digits in ``COMMON``.
+WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[^\sA-Za-zÀ-ÖØ-öø-ɏ0-9]+|\s+(?!\S)|\s+")
+
+
+def _byte_letters() -> str:
+    """The letter by which byte-level vocabularies write each byte."""
+    same, others = set(ByteLevel.alphabet()), iter(range(256, 512))
+    return "".join(chr(b) if chr(b) in same else chr(next(others)) for b in range(256))
 
 
 class ByteLevelEncoder:
-    """Encodes texts with the tokenizers library, each distinct piece between spaces once."""
+    """Encodes texts with the tokenizers library, each distinct word once."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.coded = [i.to_bytes(self.dtype.itemsize, "little") for i in range(size)]
+        self.opens = np.zeros(size, bool)
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
-        self.known: dict[str, bytes | None] = {}
-        self.marks = {mark: self.whole(mark) for mark in ",."}
+        self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return self.ids(text).tobytes()
@@ -55,40 +69,56 @@ class ByteLevelEncoder:
         on its own. A text with a space next to other white space, or with a special token in
         it, is encoded as a whole.
         """
-        pieces = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        plain = texts = pc.fill_null(texts, "")
+        for mark in self.special:
+            plain = pc.if_else(pc.match_substring(plain, mark), "", plain)
+        pieces = pc.split_pattern(plain, " ")
         coded = pieces.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn([p for p in distinct if p not in self.known])
-        ids = pa.array([self.known[p] for p in distinct], pa.binary()).take(coded.indices)
+        ids = pa.array(self.pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(coded.indices)
         starts = pieces.offsets.to_numpy()
         places, data = np.frombuffer(ids.buffers()[1], np.int32), memoryview(ids.buffers()[2])
         loose = np.concatenate([[0], np.cumsum(ids.is_null().to_numpy(zero_copy_only=False))])
-        plain = np.diff(loose[starts]) == 0
+        alone = np.diff(loose[starts]) == 0
         out = []
-        for text, ok, rest, end, first in zip(texts, plain, places[starts[:-1] + 1], places[starts[1:]], pieces.values.take(pa.array(starts[:-1])).to_pylist()):
-            out.append(self.whole(first) + data[rest:end] if ok else self.whole(text.as_py() or ""))
+        for text, ok, rest, end, first in zip(texts, alone, places[starts[:-1] + 1], places[starts[1:]], pieces.values.take(pa.array(starts[:-1])).to_pylist()):
+            out.append((self.words(first) if COMMON.fullmatch(first) else self.whole(first)) + data[rest:end] if ok else self.whole(text.as_py()))
         return out
 
-    def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many at a time; those that can't stand alone are remembered as None."""
-        loose = {p for p in pieces if p != p.strip() or not p}
-        together = " ".join(pieces)
-        for mark in self.special:
-            if mark in together:
-                loose.update(p for p in pieces if mark in p)
-        self.known.update(dict.fromkeys(loose))
-        # a comma or full stop behind plain letters is a token of its own
-        marked = {p for p in pieces if p.endswith(tuple(self.marks)) and p.isascii() and p[:-1].isalpha()}
-        new = list({p[:-1] if p in marked else p for p in pieces} - loose - self.known.keys())
-        for i in range(0, len(new), TOGETHER):
-            part = new[i : i + TOGETHER]
-            ids = self.ids(" " + " ".join(part))
+    def pieces(self, pieces: list[str]) -> list[bytes | None]:
+        """The ids of each piece with a space before it; None for those that can't stand alone."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        spaced = [" " + p for p in pieces]
+        out = list(map(self.known.get, spaced))
+        rare = []
+        for i in [i for i, ids in enumerate(out) if ids is None]:
+            piece = pieces[i]
+            if piece.isascii() and piece.isalpha():
+                out[i] = self.word(spaced[i])
+            elif not piece or piece != piece.strip():
+                continue
+            elif COMMON.fullmatch(piece):
+                out[i] = self.words(spaced[i])
+            else:
+                rare.append(i)
+        for k in range(0, len(rare), TOGETHER):
+            part = rare[k : k + TOGETHER]
+            ids = self.ids("".join([spaced[i] for i in part]))
             ends = [*(np.flatnonzero(self.opens[ids]) * self.dtype.itemsize).tolist(), ids.nbytes]
             data = ids.tobytes()
-            self.known.update(zip(part, (data[i:j] for i, j in zip(ends, ends[1:]))))
-        self.known.update((p, self.known[p[:-1]] + self.marks[p[-1]]) for p in marked)
+            for i, start, end in zip(part, ends, ends[1:]):
+                out[i] = self.known[spaced[i]] = data[start:end]
+        return out
+
+    def words(self, text: str) -> bytes:
+        """The ids of a text in common characters, word by word."""
+        known = self.known
+        return b"".join([known[w] if w in known else self.word(w) for w in WORDS.findall(text)])
+
+    def word(self, word: str) -> bytes:
+        tokens = self.model.tokenize(charmap_decode(word.encode(), "strict", self.letters)[0])
+        ids = self.known[word] = b"".join([self.coded[t.id] for t in tokens])
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -199,8 +229,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             end = np.array([end_id], tool.dtype).tobytes()
             out = out or _SequenceFile(folder, name, tool.dtype, length, rows)
             counts = []
-            for i in range(0, batch.num_rows, SLICE):
-                for tokens in tool.encode(batch["text"].slice(i, SLICE)):
+            read = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+            starts = np.unique(read // SLICE, return_index=True)[1].tolist()
+            for i, j in zip(starts, [*starts[1:], batch.num_rows]):
+                for tokens in tool.encode(batch["text"].slice(i, j - i)):
                     out.add(tokens + end)
                     counts.append(len(tokens) // tool.dtype.itemsize + 1)
             places = position + np.cumsum([0, *counts])

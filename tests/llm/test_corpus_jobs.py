@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -104,6 +105,27 @@ def test_token_files_round_trip(docs, texts, tmp_dir):
     assert len(ids) == len(mask) == 16
 
 
+def test_byte_level_encoding_learns_each_word_once():
+    with open(_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tool, plain = token_files.ByteLevelEncoder(file.read()), Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    # words made up for this test: each stands behind a space and at the start of a line, with all marks
+    words = [f"{a}{b}{c}" for a in "bdf" for b in ("an", "él", "ő") for c in "lmnr"]
+    texts = ["x " + " ".join(f"{a}{mark}\n{b}{mark}" for a in words for b in words) for mark in (",", ".", "!?", "'s")]
+    assert [bytes(ids) for ids in tool.encode(pa.array(texts))] == [np.array(plain.encode(t, add_special_tokens=False).ids, tool.dtype).tobytes() for t in texts]
+    assert len(tool.known) <= 2 * len(words) + 10
+
+
+def test_byte_level_encoding_of_mixed_characters_equals_the_library():
+    with open(_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tool, plain = token_files.ByteLevelEncoder(file.read()), Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    rng = np.random.default_rng(3)
+    parts = [*"aZ19.,'\"_-ß×÷ªǅɏɐ世½\n\n\t\r\x00\u00a0\u2028      ", "'s", "'ll", "'LL", "the", "Straße", "<|endoftext|>", "\n\n", "e\u0301"]
+    texts = [None, "", *("".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(4000))]
+    for some in (texts, texts[:2], [" "]):
+        found = [np.frombuffer(ids, tool.dtype).tolist() for ids in tool.encode(pa.array(some, pa.string()))]
+        assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in some]
+
+
 def test_text_counts(docs, texts):
     for r in quality_rules.text_counts(docs).collect():
         text = texts[r["doc_id"]]
