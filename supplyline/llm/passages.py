@@ -45,9 +45,12 @@ _FACTOR = 0x9E3779B97F4A7C15
 def _mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values so that each order of them is as good as random."""
     x = x + np.uint64((seed + 1) * _FACTOR % (1 << 64))
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _least(x: np.ndarray, width: int) -> np.ndarray:
@@ -80,13 +83,18 @@ _powers = _Powers()
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each word; letters A to Z count as lower case."""
-    letters = np.frombuffer((text or "").encode().lower(), np.uint8)
+    return _hashed((text or "").encode())[0]
+
+
+def _hashed(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, and where it starts."""
+    letters = np.frombuffer(text.lower(), np.uint8)
     edges = np.flatnonzero(np.diff(_IS_GAP[letters], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     up, down = _powers(len(letters) + 1)
     sums = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum((letters + np.uint64(1)) * up[: len(letters)], out=sums[1:])
-    return _mixed((sums[ends] - sums[starts]) * down[starts])
+    return _mixed((sums[ends] - sums[starts]) * down[starts]), starts
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -98,40 +106,54 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return total
 
 
-def _picked(x: np.ndarray, width: int) -> np.ndarray:
-    """Which values are the least in any window of ``width`` values that they lie in."""
-    least = _least(x, width)
-    width = len(x) - len(least) + 1
-    padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    return x == ~_least(~padded, width)
+def _picked(x: np.ndarray, left: np.ndarray, width: int) -> np.ndarray:
+    """Which values are the least in any window of ``width`` values that they lie in.
+
+    ``left`` tells how many values each text has from there on; no window reaches beyond its end.
+    A text with fewer values than ``width`` is one window.
+    """
+    edge = np.zeros(width - 1, np.uint64)
+    least = _least(np.concatenate([x, edge]), width)
+    least[left < width] = 0
+    out = (x == ~_least(~np.concatenate([edge, least, edge]), width)[: len(x)]) & (left > 0)
+    begins = np.flatnonzero((left > 0) & (np.append(0, left[:-1]) <= 0))
+    for i in begins[left[begins] < width].tolist():
+        short = x[i : i + left[i]]
+        out[i : i + left[i]] = short == short.min()
+    return out
 
 
-def _ends(at: np.ndarray, keys: np.ndarray, near: int) -> np.ndarray:
-    """Which places to keep, in order: of equal keys within ``near`` words, the first and the last."""
-    order = np.lexsort((at, keys))
-    again = np.zeros(len(at) + 1, bool)
-    again[1:-1] = (np.diff(keys[order]) == 0) & (np.diff(at[order] // near) == 0)
+def _ends(keys: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Which places to keep, in order: of equal keys with the same ``near``, the first and the last."""
+    order = np.argsort(keys, kind="stable")
+    again = np.zeros(len(keys) + 1, bool)
+    again[1:-1] = (np.diff(keys[order]) == 0) & (np.diff(near[order]) == 0)
     return np.sort(order[~(again[:-1] & again[1:])])
 
 
-def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The paragraphs of a text: their first words, a row of keys for each, and which have bands.
+def paragraphs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The paragraphs of some texts: their text's number, first words, a row of keys for each, and which have bands.
 
     The first key stands for the paragraph's exact words, the others are its MinHash bands. Where
     a paragraph begins depends on the words around it only, so shared passages are cut alike
     wherever they stand. Of equal ones close to each other, the first and the last stand for all.
     """
-    s = shingles(word_hashes(text))
+    coded = [(text or "").encode() for text in texts]
+    words, starts = _hashed(b"\n".join(coded))
+    ends = np.searchsorted(starts, np.cumsum([len(c) + 1 for c in coded]))
+    counts = np.diff(ends, prepend=0)
+    s = shingles(words)
     inside = PARAGRAPH - SHINGLE + 1
-    if len(s) < inside:
-        return np.empty(0, np.int64), np.empty((0, 1 + BANDS), np.int64), np.empty(0, bool)
-    starts = s[: len(s) - inside + 1]
-    at = np.flatnonzero(_picked(starts, CLOSE))
+    first = s[: max(0, len(s) - inside + 1)]
+    text = np.repeat(np.arange(len(texts)), counts)[: len(first)]
+    left = ends[text] - np.arange(len(first)) - PARAGRAPH + 1
+    at = np.flatnonzero(_picked(first, left, CLOSE))
     content = np.zeros(len(at), np.uint64)
     for i in range(inside):
         content += _mixed(s[at + i] + np.uint64(i * _FACTOR % (1 << 64)))
-    kept = _ends(at, content, APART)
-    at, banded = at[kept], _picked(starts, APART)[at[kept]]
+    word = at - (ends - counts)[text[at]]
+    kept = _ends(content, text[at] * len(words) + word // APART)
+    at, word, banded = at[kept], word[kept], _picked(first, left, APART)[at[kept]]
     keys = np.zeros((len(at), 1 + BANDS), np.uint64)
     keys[:, 0] = content[kept]
     held = s[at[banded][:, None] + np.arange(inside)]
@@ -140,7 +162,7 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         for row in range(BAND_ROWS):
             key = _mixed(key + _mixed(held, 2 + band * BAND_ROWS + row).min(1), 1)
         keys[banded, 1 + band] = key
-    return at, keys.view(np.int64), banded
+    return text[at], word, keys.view(np.int64), banded
 
 
 def runs(text: str | None, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +181,7 @@ def runs(text: str | None, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     keys = np.zeros(len(first), np.uint64)
     for i in [*range(0, PASSAGE - SHINGLE, SHINGLE), PASSAGE - SHINGLE]:
         keys = _mixed(keys + s[first + i], i)
-    kept = _ends(first, keys, PASSAGE)
+    kept = _ends(keys, first // PASSAGE)
     return first[kept], keys[kept].view(np.int64), which[first_of][np.searchsorted(starts, first[kept])]
 
 
@@ -174,14 +196,11 @@ def signatures(docs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [paragraphs(text) for text in batch["text"].to_pylist()]
-            which = np.repeat(np.arange(len(found)), [len(at) for at, *_ in found])
-            if len(which):
-                at, keys, banded = (np.concatenate(column) for column in zip(*found))
-                names = ["doc_id", "at", "content", *(f"band_{i}" for i in range(BANDS))]
-                bands = [pa.array(keys[:, 1 + i], mask=~banded) for i in range(BANDS)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which)), pa.array(at.astype(np.int32)), pa.array(keys[:, 0]), *bands], names)
+        for batch in slices(batches, 64):
+            which, at, keys, banded = paragraphs(batch["text"].to_pylist())
+            names = ["doc_id", "at", "content", *(f"band_{i}" for i in range(BANDS))]
+            bands = [pa.array(keys[:, 1 + i], mask=~banded) for i in range(BANDS)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(which)), pa.array(at.astype(np.int32)), pa.array(keys[:, 0]), *bands], names)
 
     bands = "".join(f", band_{i} long" for i in range(BANDS))
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {_type(docs)}, at int, content long{bands}")
@@ -285,25 +304,44 @@ def _continued(ours: bytes, theirs: bytes, equal: int, n: int, m: int) -> tuple[
     """
     best, i, j = (equal, n, m), 0, 0
     while True:
-        for a in range(i, min(i + EDIT, len(ours) // 4 - SHINGLE) + 1):
-            b = theirs.find(ours[4 * a : 4 * (a + SHINGLE)], 4 * j, 4 * (j + EDIT + SHINGLE))
-            if b >= 0 and b % 4 == 0:
-                break
-        else:
+        a, b = _next_equal(ours, theirs, i, j)
+        if b < 0:
             return best
-        b //= 4
-        length = _equal_words(ours[4 * a :], theirs[4 * b :])
+        length = _equal_words(ours, theirs, a, b)
         equal += length - (SHINGLE - 1) * (a > i or b > j)
         i, j = a + length, b + length
         if equal >= SIMILARITY * (n + i + m + j - 2 * (SHINGLE - 1) - equal):
             best = equal, n + i, m + j
 
 
-def _equal_words(ours: bytes, theirs: bytes) -> int:
-    """How many words both begin with."""
-    n = min(len(ours), len(theirs)) // 4
-    differ = np.flatnonzero(np.frombuffer(ours, "<u4", n) != np.frombuffer(theirs, "<u4", n))
-    return int(differ[0]) if len(differ) else n
+def _next_equal(ours: bytes, theirs: bytes, i: int, j: int) -> tuple[int, int]:
+    """The first shingle from word ``i`` on that the other text has too, at most an edit behind word ``j``.
+
+    Returns its place in both texts, the second is -1 where there is none. Each shingle holds one
+    of the word pairs that start at every fourth word, so only those around an equal pair are tried.
+    """
+    low, high = 4 * j, 4 * (j + EDIT + SHINGLE)
+    last = min(i + EDIT, len(ours) // 4 - SHINGLE)
+    for pair in range(i + SHINGLE - 2, last + SHINGLE - 1, SHINGLE - 1):
+        if theirs.find(ours[4 * pair : 4 * pair + 8], low, high) >= 0:
+            for a in range(pair - SHINGLE + 2, min(pair, last) + 1):
+                b = theirs.find(ours[4 * a : 4 * (a + SHINGLE)], low, high)
+                if b >= 0 and b % 4 == 0:
+                    return a, b // 4
+    return i, -1
+
+
+def _equal_words(ours: bytes, theirs: bytes, i: int, j: int) -> int:
+    """How many words are equal from word ``i`` here and word ``j`` there on."""
+    n, end, step = 0, min(len(ours) // 4 - i, len(theirs) // 4 - j), 16
+    while n < end:
+        size = min(step, end - n)
+        a, b = ours[4 * (i + n) : 4 * (i + n + size)], theirs[4 * (j + n) : 4 * (j + n + size)]
+        if a != b:
+            differ = int.from_bytes(a, "little") ^ int.from_bytes(b, "little")
+            return n + ((differ & -differ).bit_length() - 1) // 32
+        n, step = n + size, min(4 * step, 1024)
+    return n
 
 
 def near_copies(ours: np.ndarray, theirs: np.ndarray, offset: int, low: int, high: int) -> list[tuple[int, int, int, int]]:
