@@ -258,13 +258,15 @@ def candidates(docs: DataFrame) -> DataFrame:
     (pairs of contents that differ).
     """
     signed = stored(signatures(docs), "paragraph-signatures")
-    keys = F.explode(F.array("content", *(f"band_{i}" for i in range(BANDS)))).alias("key")
-    keyed = signed.select("doc_id", "at", "content", F.col("band_0").isNotNull().alias("banded"), keys).where("key IS NOT NULL")
-    # exact words are a key themselves, so those rows need no other column for them
-    near = _met(keyed.withColumn("content", F.expr("nullif(content, key)")), "paragraphs")
+    banded = F.col("band_0").isNotNull()
+    # exact words are a key themselves, so those rows need no other column for them; the bands come
+    # after them, so that less is shuffled at a time
+    same = _met(signed.select("doc_id", "at", F.lit(None).cast("long").alias("content"), banded.alias("banded"), F.col("content").alias("key")), "paragraphs")
+    bands = F.explode(F.array(*(f"band_{i}" for i in range(BANDS)))).alias("key")
+    alike = _met(signed.where(banded).select("doc_id", "at", "content", F.lit(True).alias("banded"), bands), "paragraph-bands")
     discard(signed)
-    exact = near.where("content IS NULL AND rows > 2").withColumn("content", F.col("key"))
-    equal = _met(_runs(docs, exact), "runs")
+    near = same.unionByName(alike)
+    equal = _met(_runs(docs, same.where("rows > 2").withColumn("content", F.col("key"))), "runs")
     link = F.when(F.col("content") != F.col("first.content"), F.struct(F.col("content").alias("a"), F.col("first.content").alias("b")))
     columns = ["doc_id", "at", "banded", "first", F.coalesce("content", "key").alias("content")]
     met = near.select(*columns, link.alias("link")).unionByName(equal.select(*columns, F.when(F.lit(False), link).alias("link")))
@@ -272,7 +274,8 @@ def candidates(docs: DataFrame) -> DataFrame:
         F.min("at").alias("low"), F.max("at").alias("high"), F.min_by("content", F.struct(~F.col("banded"), "at")).alias("content"), F.collect_set("link").alias("links")
     )
     out = stored(stretches, "passage-candidates")
-    discard(near)
+    discard(same)
+    discard(alike)
     discard(equal)
     return out
 
